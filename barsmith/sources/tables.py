@@ -26,3 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/barsmith/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The output folder of ``job`` for the tables in ``data_dir``, stable across reruns."""
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/barsmith/{job}/{tag}"
