@@ -31,7 +31,7 @@ def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_HEADERS_SQL = """
 SELECT file_path, line AS header,
-       list_transform(string_split(regexp_replace(line, '\\r$', ''), ','), x -> lower(x)) AS columns
+       list_transform(string_split(regexp_replace(line, '\\r$', ''), ','), lambda x: lower(x)) AS columns
 FROM eod_lines WHERE line_no = 1 AND file_path LIKE '%.csv'
 """
 
