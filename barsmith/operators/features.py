@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import nan_to_null, safe_div, whole_window
+from barsmith.functions.columns import nan_to_null, safe_div
 from barsmith.schemas import BAR_COLUMNS, FEATURE_COLUMNS, OHLCV, TARGET
 
 # Longest look back of any feature: sma_50 reads the 49 rows before the current one
@@ -38,6 +38,7 @@ HORIZON = 5
 LOOKAHEAD = HORIZON
 
 DEFAULT_CHUNK_ROWS = 50_000
+# Unit of the (ticker, period) groups rows are first numbered in: year, quarter, month or week.
 DEFAULT_BUCKET = "month"
 
 _W_ALL_BEFORE = (Window.unboundedPreceding, -1)
@@ -60,7 +61,7 @@ def index_series(
         "ticker",
         "date",
         *(nan_to_null(F.col(c)).alias(c) for c in OHLCV),
-    ).withColumn("_bucket", F.date_trunc(bucket, "date"))
+    ).withColumn("_bucket", F.trunc(F.to_date("date"), bucket))
     s = s.repartition("ticker", "_bucket")
     if select_one_per_key:
         ranked = F.struct(*(F.col(c) for c in ["close", "volume", "open", "high", "low"]))
@@ -110,37 +111,63 @@ def _with_halo(indexed: DataFrame, chunk_rows: int) -> DataFrame:
     )
 
 
-def _feature_columns(w: Window) -> tuple[list[Column], list[Column]]:
+def _all_present(running_count: str, n: int, w: Window) -> Column:
+    """True when the n rows ending here all hold a value.
+
+    ``running_count`` is the running count of non-NULL values; the difference
+    with its value n rows back is an O(1) test, where a count over the frame
+    would revisit all n rows for every row. Before the n-th row the lag is
+    NULL (taken as 0) and the running count is below n, so the test fails.
+    """
+    return (F.col(running_count) - F.coalesce(F.lag(running_count, n).over(w), F.lit(0))) == n
+
+
+def _layers(w: Window) -> list[list[Column]]:
+    """Feature columns in three layers; each layer reads only columns made before it."""
     c = F.col("close_filled")
     close = F.col("close")
+    running = w.rowsBetween(*_W_UP_TO_NOW)
+
+    def mean(col: str, n: int) -> Column:
+        return F.avg(col).over(w.rowsBetween(-(n - 1), 0))
+
     first = [
         (safe_div(c, F.lag(c, 1).over(w)) - 1).alias("return_1d"),
         (safe_div(c, F.lag(c, 5).over(w)) - 1).alias("return_5d"),
         (safe_div(c, F.lag(c, 21).over(w)) - 1).alias("return_21d"),
-        whole_window(F.avg, close, 5, w).alias("sma_5"),
-        whole_window(F.avg, close, 21, w).alias("sma_21"),
-        whole_window(F.avg, close, 50, w).alias("sma_50"),
         (close - F.lag(close, 1).over(w)).alias("_delta"),
-        whole_window(F.avg, "volume", 21, w).alias("volume_sma_21"),
+        F.count(close).over(running).alias("_n_close"),
+        F.count("volume").over(running).alias("_n_volume"),
         safe_div(F.col("high") - F.col("low"), close).alias("hl_ratio"),
         (safe_div(F.lead(c, HORIZON).over(w), c) - 1).alias(TARGET),
     ]
     d = F.col("_delta")
-    gain = F.when(d > 0, d).otherwise(F.lit(0.0))
-    loss = F.when(d < 0, -d).otherwise(F.lit(0.0))
-    g14 = whole_window(F.avg, gain, 14, w)
-    l14 = whole_window(F.avg, loss, 14, w)
     second = [
-        whole_window(F.stddev_samp, "return_1d", 5, w).alias("volatility_5d"),
-        whole_window(F.stddev_samp, "return_1d", 21, w).alias("volatility_21d"),
+        F.when(d > 0, d).otherwise(F.lit(0.0)).alias("gain"),
+        F.when(d < 0, -d).otherwise(F.lit(0.0)).alias("loss"),
+        F.when(_all_present("_n_close", 5, w), mean("close", 5)).alias("sma_5"),
+        F.when(_all_present("_n_close", 21, w), mean("close", 21)).alias("sma_21"),
+        F.when(_all_present("_n_close", 50, w), mean("close", 50)).alias("sma_50"),
+        F.when(_all_present("_n_volume", 21, w), mean("volume", 21)).alias("volume_sma_21"),
+        F.count("return_1d").over(running).alias("_n_return"),
+    ]
+    # gain and loss are never NULL, so 14 rows are present once a row 13 back exists
+    has_14 = F.lag("gain", 13).over(w).isNotNull()
+    g14 = F.when(has_14, mean("gain", 14))
+    l14 = F.when(has_14, mean("loss", 14))
+    third = [
+        F.when(_all_present("_n_return", 5, w), F.stddev_samp("return_1d").over(w.rowsBetween(-4, 0))).alias(
+            "volatility_5d"
+        ),
+        F.when(_all_present("_n_return", 21, w), F.stddev_samp("return_1d").over(w.rowsBetween(-20, 0))).alias(
+            "volatility_21d"
+        ),
         safe_div(close - F.col("sma_5"), F.col("sma_5")).alias("distance_sma5"),
         safe_div(close - F.col("sma_21"), F.col("sma_21")).alias("distance_sma21"),
-        gain.alias("gain"),
-        loss.alias("loss"),
         (F.lit(100.0) * safe_div(g14, g14 + l14)).alias("rsi"),
         safe_div(F.col("volume"), F.col("volume_sma_21")).alias("volume_ratio"),
     ]
-    return first, second
+    return [first, second, third]
 
 
 def feature_frame(
@@ -156,10 +183,10 @@ def feature_frame(
     """
     halo = _with_halo(index_series(bars, bucket, select_one_per_key), chunk_rows)
     w = Window.partitionBy("ticker", "_chunk").orderBy("_i")
-    first, second = _feature_columns(w)
-    layer1 = halo.select(*BAR_COLUMNS, "close_filled", "_i", "_chunk", "_own", *first)
-    layer2 = layer1.select("*", *second)
-    return layer2.filter("_own").drop("_own", "_chunk", "_i", "_delta")
+    out = halo.select(*BAR_COLUMNS, "close_filled", "_i", "_chunk", "_own")
+    for layer in _layers(w):
+        out = out.select("*", *layer)
+    return out.filter("_own").drop("_own", "_chunk", "_i", "_delta", "_n_close", "_n_volume", "_n_return")
 
 
 def technical_features(
