@@ -33,7 +33,7 @@ def read_bar_lines(spark: SparkSession, root: str, folder: str = DEFAULT_FOLDER)
     and line numbers from 1. A final newline does not make an extra empty line.
     """
     glob = f"{root.rstrip('/')}/{folder}/*.csv"
-    files = spark.read.option("wholetext", "true").text(glob).select(
+    files = spark.read.text(glob, wholetext=True).select(
         F.col("value"), F.col("_metadata.file_name").alias("name")
     )
     lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
