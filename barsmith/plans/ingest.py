@@ -44,9 +44,9 @@ def epoch_to_exchange_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_universe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses for tracked tickers only (exact string match)."""
-    responses = quotes.distinct_responses(_responses(spark, data_dir))
-    kept = responses.join(_universe(spark, data_dir), "ticker", "left_semi")
-    return kept.select("response_id", "ticker", "requested_at", "status")
+    narrow = _responses(spark, data_dir).select("response_id", "ticker", "requested_at", "status")
+    kept = narrow.join(_universe(spark, data_dir), "ticker", "left_semi")
+    return kept.dropDuplicates(["response_id"])
 
 
 FILTER_UNIVERSE_SQL = """
@@ -105,7 +105,7 @@ def conflicting_quote_bars(decoded: DataFrame) -> DataFrame:
 
 def conflicting_quote_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that differ between responses for one ticker and date, such as vendor revisions."""
-    return conflicting_quote_bars(quotes.decode_payloads(_responses(spark, data_dir)))
+    return conflicting_quote_bars(quotes.decode_payloads(_responses(spark, data_dir), dedupe=False))
 
 
 def approx_panel_summary(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -192,12 +192,12 @@ def ingest_and_clean(spark: SparkSession, responses: DataFrame, universe: DataFr
     cleaned panel as CSV). Each write overwrites its own output, so rerunning
     after a stop gives the same files. Returns the combined panel read back.
     """
-    tracked = quotes.distinct_responses(responses).join(universe, "ticker", "left_semi")
+    tracked = responses.join(universe, "ticker", "left_semi")
     parsed = quotes.with_outcome(tracked).persist()
     classified = parsed.select(
         "response_id", "ticker", "requested_at", "outcome",
         quotes.error_class_column(F.col("outcome")).alias("error_class"),
-    )
+    ).dropDuplicates(["response_id"])
     classified.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     missing_tickers(universe, classified).write.mode("overwrite").parquet(f"{out_dir}/missing")
     files.write_bars_by_ticker(latest_ok_bars(parsed), f"{out_dir}/by_ticker")
@@ -225,10 +225,10 @@ def merge_history_at_cutoff(spark: SparkSession, responses: DataFrame, cutoff, h
     first = responses.filter(F.col("landed_at") < cutoff)
     later = responses.filter(F.col("landed_at") >= cutoff)
     v1 = f"{history_dir}/v1"
-    merge.latest_bar_per_key(quotes.decode_payloads(first)).write.mode("overwrite").parquet(v1)
+    merge.latest_bar_per_key(quotes.decode_payloads(first, dedupe=False)).write.mode("overwrite").parquet(v1)
     history = spark.read.parquet(v1)
     v2 = f"{history_dir}/v2"
-    merge.merge_bar_history(history, quotes.decode_payloads(later)).write.mode("overwrite").parquet(v2)
+    merge.merge_bar_history(history, quotes.decode_payloads(later, dedupe=False)).write.mode("overwrite").parquet(v2)
     return spark.read.parquet(v2).select(*merge.BAR_HISTORY_COLUMNS)
 
 

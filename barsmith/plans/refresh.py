@@ -69,7 +69,7 @@ def incremental_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataF
     responses = read_table(spark, data_dir, "quote_responses")
     out = job_dir(spark, "incremental_refresh", data_dir)
     cutoff = landing_midpoint(responses)
-    before = latest_bar_per_key(quotes.decode_payloads(responses.filter(F.col("landed_at") < cutoff)))
+    before = latest_bar_per_key(quotes.decode_payloads(responses.filter(F.col("landed_at") < cutoff), dedupe=False))
     before.write.mode("overwrite").parquet(f"{out}/history_before")
     before = spark.read.parquet(f"{out}/history_before")
     build_store(before, f"{out}/store")

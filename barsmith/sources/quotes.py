@@ -114,56 +114,71 @@ def error_class_column(outcome: Column) -> Column:
     return expr
 
 
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Responses, parsed, with their ``outcome``; copies of a response are not removed here.
+
+    Bodies are never shuffled to remove copies: consumers de-duplicate their
+    narrow results instead (or need not, when their merge is idempotent).
+    """
+    return parse_responses(responses).withColumn("outcome", outcome_column())
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every distinct response with exactly one outcome and its error class.
 
     A failure is a row, not an exception, so one bad ticker never stops the others.
     """
-    parsed = parse_responses(distinct_responses(responses)).withColumn("outcome", outcome_column())
-    return parsed.select(
+    narrow = with_outcome(responses).select(
         "response_id", "ticker", "requested_at", "outcome", error_class_column(F.col("outcome")).alias("error_class")
     )
+    return narrow.dropDuplicates(["response_id"])
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Distinct responses, parsed, with their ``outcome``; keeps the parse columns for decoding."""
-    return parse_responses(distinct_responses(responses)).withColumn("outcome", outcome_column())
-
-
-def bars_of_parsed(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Bar rows of the ``ok`` responses in an already parsed frame.
+def bars_of_parsed(parsed: DataFrame, keep: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+    """Bar rows of the ``ok`` responses in a frame from ``with_outcome``.
 
     Only the first result is read; later results and keys other than the bar
-    values are ignored. ``date`` is the exchange's wall-clock time.
+    values are ignored. ``date`` is the exchange's wall-clock time. Rows are
+    produced by a generator over the bars of ok responses rather than by a
+    filter, so the optimizer cannot push the outcome test below the parse and
+    evaluate the parse twice. With ``dedupe`` each (response_id, bar position)
+    is kept once, which removes landed copies of a response.
     """
     keep = keep or ["response_id", "ticker", "requested_at"]
-    bars = parsed.filter(F.col("outcome") == "ok").select(*keep, F.explode("_bar_maps").alias("_m"))
+    ok_bars = F.when(F.col("outcome") == "ok", F.col("_bar_maps"))
+    bars = parsed.select(*keep, F.posexplode(ok_bars).alias("_pos", "_m"))
     values = [F.expr(f"try_variant_get(_m['{k}'], '$', 'double')").alias(k) for k in OHLCV]
     epoch = F.expr("try_variant_get(_m['date'], '$', 'bigint')")
-    return bars.select(*keep, epoch_to_exchange_time(epoch).alias("date"), *values)
+    out = bars.select(*keep, "_pos", epoch_to_exchange_time(epoch).alias("date"), *values)
+    if dedupe:
+        out = out.dropDuplicates(["response_id", "_pos"])
+    return out.drop("_pos")
+
 
+def decode_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Bar rows of every usable response: (response_id, ticker, requested_at, date, OHLCV).
 
-def decode_payloads(responses: DataFrame) -> DataFrame:
-    """Bar rows of every usable response: (response_id, ticker, requested_at, date, OHLCV)."""
-    return bars_of_parsed(with_outcome(responses))
+    ``dedupe=False`` leaves bars of landed copies in place, for consumers whose
+    merge is idempotent (latest-wins, distinct counts), and skips a shuffle.
+    """
+    return bars_of_parsed(with_outcome(responses), dedupe=dedupe)
 
 
 def ohlcv_keys_present(responses: DataFrame) -> DataFrame:
     """For responses with a non-empty history: which bar values appear as keys, in OHLCV order."""
-    parsed = parse_responses(distinct_responses(responses)).filter(
-        F.col("_json").isNotNull() & (F.coalesce(F.size("_bars"), F.lit(0)) > 0)
-    )
+    parsed = parse_responses(responses)
+    usable = F.col("_json").isNotNull() & (F.coalesce(F.size("_bars"), F.lit(0)) > 0)
     kept = F.expr(
         f"filter({_OHLCV_KEYS}, k -> exists(_bar_maps, m -> m IS NOT NULL AND map_contains_key(m, k)))"
     )
-    return parsed.select("response_id", "ticker", kept.alias("kept")).withColumn(
-        "has_ohlcv", F.size("kept") > 0
-    )
+    row = F.struct(kept.alias("kept"), (F.size(kept) > 0).alias("has_ohlcv"))
+    out = parsed.select("response_id", "ticker", F.inline(F.when(usable, F.array(row))))
+    return out.dropDuplicates(["response_id"])
 
 
 def bar_epochs(responses: DataFrame) -> DataFrame:
     """Distinct whole-number bar times (Unix seconds) in any parsed body, with exchange time."""
-    parsed = parse_responses(responses).filter(F.col("_bar_maps").isNotNull())
+    parsed = parse_responses(responses)
     dates = parsed.select(F.explode("_bar_maps").alias("m")).filter(
         F.col("m").isNotNull() & F.expr("map_contains_key(m, 'date')")
     )

@@ -8,8 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table, stored as ``{data_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A landed table, stored as ``{data_dir}/{name}.parquet``, spread over the task slots."""
+    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has task slots.
+
+    A large table has far more splits than slots and is returned as it is; a
+    table stored as a few large row groups would otherwise be parsed by a few
+    tasks while the rest of the cluster idles. Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
