@@ -96,3 +96,63 @@ def build_feature_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if not stored.columns:
         return spark.createDataFrame([], FEATURE_TABLE_SCHEMA)
     return stored
+
+
+# The folder scan in SQL over the landed lines: header matching by name, the
+# malformed-line rules and whole-file rejects.
+_SCAN_SQL_BODY = r"""
+WITH l AS (SELECT * FROM eod_lines WHERE regexp_full_match(file_path, 'data/raw/eod/[^/]+\.csv')),
+h AS (SELECT file_path, list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda x: lower(x)) AS cols
+      FROM l WHERE line_no = 1),
+d AS (SELECT l.file_path, l.line_no, string_split(regexp_replace(l.line, '\r$', ''), ',') AS f, h.cols
+      FROM l JOIN h USING (file_path) WHERE l.line_no > 1),
+t AS (
+  SELECT file_path, line_no, len(f) <> len(cols) AS bad_count,
+    f[coalesce(list_position(cols, 'date'), 0)] AS date_t, f[coalesce(list_position(cols, 'open'), 0)] AS open_t,
+    f[coalesce(list_position(cols, 'high'), 0)] AS high_t, f[coalesce(list_position(cols, 'low'), 0)] AS low_t,
+    f[coalesce(list_position(cols, 'close'), 0)] AS close_t, f[coalesce(list_position(cols, 'volume'), 0)] AS volume_t
+  FROM d),
+v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(date_t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(date_t, '%Y-%m-%d %H:%M:%S') END AS date,
+    try_cast(nullif(open_t, '') AS DOUBLE) AS open, try_cast(nullif(high_t, '') AS DOUBLE) AS high,
+    try_cast(nullif(low_t, '') AS DOUBLE) AS low, try_cast(nullif(close_t, '') AS DOUBLE) AS close,
+    try_cast(nullif(volume_t, '') AS DOUBLE) AS volume
+  FROM t),
+m AS (
+  SELECT *, bad_count
+    OR (date_t IS NOT NULL AND date IS NULL)
+    OR (open_t IS NOT NULL AND open_t <> '' AND open IS NULL)
+    OR (high_t IS NOT NULL AND high_t <> '' AND high IS NULL)
+    OR (low_t IS NOT NULL AND low_t <> '' AND low IS NULL)
+    OR (close_t IS NOT NULL AND close_t <> '' AND close IS NULL)
+    OR (volume_t IS NOT NULL AND volume_t <> '' AND volume IS NULL) AS malformed
+  FROM v),
+bad AS (
+  SELECT file_path, line_no FROM m WHERE malformed
+  UNION ALL
+  SELECT file_path, 1 FROM h WHERE NOT list_has_any(cols, ['date', 'open', 'high', 'low', 'close', 'volume'])),
+rejects AS (
+  SELECT file_path, regexp_extract(file_path, '([^/]+)\.csv$', 1) AS ticker, count(*) AS bad_lines,
+         CAST(min(line_no) AS INTEGER) AS first_bad_line
+  FROM bad GROUP BY file_path),
+bars AS (
+  SELECT date, open, high, low, close, volume, regexp_extract(file_path, '([^/]+)\.csv$', 1) AS ticker
+  FROM m WHERE file_path NOT IN (SELECT file_path FROM rejects))
+"""
+
+SCAN_BARS_CSV_SQL = _SCAN_SQL_BODY + "SELECT * FROM bars"
+SCAN_SKIP_BAD_FILES_SQL = _SCAN_SQL_BODY + "SELECT * FROM rejects"
+COMBINE_TICKER_FILES_SQL = _SCAN_SQL_BODY + "SELECT DISTINCT * FROM bars"
+
+
+def _build_feature_store_sql() -> str:
+    from barsmith.plans.features import TECHNICAL_FEATURES_SQL
+
+    return _SCAN_SQL_BODY + ", bar_panel AS (SELECT * FROM bars)" + TECHNICAL_FEATURES_SQL.replace(
+        "WITH ranked AS", ", ranked AS", 1
+    )
+
+
+BUILD_FEATURE_STORE_SQL = _build_feature_store_sql()

@@ -248,3 +248,173 @@ def merge_bar_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# Outcome of every distinct response, in SQL over the landed table: the same
+# first-match rules, read with the JSON functions of the SQL engine.
+RESPONSE_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT response_id, ticker, requested_at, status, body FROM quote_responses),
+p AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS j FROM r),
+q AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.results') = 'ARRAY' THEN json_array_length(j, '$.results') ELSE 0 END AS n_results,
+    CASE WHEN json_type(j, '$.results[0].historicalDataPrice') = 'ARRAY'
+         THEN json_array_length(j, '$.results[0].historicalDataPrice') ELSE 0 END AS n_bars,
+    CASE WHEN json_type(j, '$.results[0].historicalDataPrice') = 'ARRAY'
+         THEN CAST(json_extract(j, '$.results[0].historicalDataPrice') AS JSON[]) END AS bars
+  FROM p),
+o AS (
+  SELECT response_id, ticker, requested_at, body,
+    CASE WHEN status IS NULL THEN 'transport_error'
+         WHEN status = 401 THEN 'auth_error'
+         WHEN status = 429 THEN 'rate_limited'
+         WHEN status >= 400 THEN 'http_error'
+         WHEN j IS NULL THEN 'bad_json'
+         WHEN n_results = 0 THEN 'no_results'
+         WHEN n_bars = 0 THEN 'no_history'
+         WHEN list_bool_and(list_transform(bars, lambda b: json_type(b) = 'OBJECT' AND len(json_keys(b)) = 0))
+              THEN 'empty_frame'
+         WHEN NOT coalesce(list_bool_or(list_transform(bars, lambda b: json_type(b) = 'OBJECT'
+              AND len(list_intersect(json_keys(b), ['open', 'high', 'low', 'close', 'volume'])) > 0)), false)
+              THEN 'no_ohlcv'
+         WHEN list_bool_or(list_transform(bars, lambda b: json_type(b) IS DISTINCT FROM 'OBJECT'
+              OR json_type(b, '$.date') IS NULL
+              OR json_type(b, '$.date') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              OR try_cast(json_extract_string(b, '$.date') AS DOUBLE)
+                 <> floor(try_cast(json_extract_string(b, '$.date') AS DOUBLE))))
+              THEN 'bad_data'
+         ELSE 'ok' END AS outcome
+  FROM q)
+"""
+
+CLASSIFY_QUOTE_RESPONSES_SQL = RESPONSE_OUTCOMES_SQL + """
+SELECT response_id, ticker, requested_at, outcome,
+  CASE WHEN outcome = 'auth_error' THEN 'auth'
+       WHEN outcome IN ('transport_error', 'rate_limited', 'http_error', 'bad_json') THEN 'general'
+       WHEN outcome = 'ok' THEN NULL ELSE 'data' END AS error_class
+FROM o
+"""
+
+# Bars of ok responses; São Paulo wall clock from Unix seconds.
+DECODED_BARS_SQL = RESPONSE_OUTCOMES_SQL + """,
+b AS (
+  SELECT response_id, ticker, requested_at,
+         unnest(CAST(json_extract(body, '$.results[0].historicalDataPrice') AS JSON[])) AS bar
+  FROM o WHERE outcome = 'ok'),
+d AS (
+  SELECT response_id, ticker, requested_at,
+    CAST(timezone('America/Sao_Paulo', to_timestamp(CAST(json_extract_string(bar, '$.date') AS BIGINT))) AS TIMESTAMP) AS date,
+    try_cast(json_extract_string(bar, '$.open') AS DOUBLE) AS open,
+    try_cast(json_extract_string(bar, '$.high') AS DOUBLE) AS high,
+    try_cast(json_extract_string(bar, '$.low') AS DOUBLE) AS low,
+    try_cast(json_extract_string(bar, '$.close') AS DOUBLE) AS close,
+    try_cast(json_extract_string(bar, '$.volume') AS DOUBLE) AS volume
+  FROM b)
+"""
+
+DECODE_QUOTE_PAYLOADS_SQL = DECODED_BARS_SQL + "SELECT * FROM d"
+
+RESPONSE_OUTCOME_COUNTS_SQL = RESPONSE_OUTCOMES_SQL + """
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, outcome,
+       count(*) AS responses, count(DISTINCT ticker) AS tickers
+FROM o GROUP BY 1, 2
+"""
+
+MISSING_UNIVERSE_TICKERS_SQL = RESPONSE_OUTCOMES_SQL + """,
+u AS (SELECT DISTINCT ticker FROM tickers),
+per AS (
+  SELECT ticker, count(*) AS responses, bool_or(outcome = 'ok') AS any_ok,
+         arg_max(outcome, (requested_at, response_id)) AS last_outcome
+  FROM o GROUP BY ticker)
+SELECT u.ticker, coalesce(per.responses, 0) AS responses, per.last_outcome
+FROM u LEFT JOIN per USING (ticker)
+WHERE NOT coalesce(per.any_ok, false)
+"""
+
+CONFLICTING_QUOTE_BARS_SQL = DECODED_BARS_SQL + """,
+v AS (SELECT ticker, date, count(*) AS versions
+      FROM (SELECT DISTINCT ticker, date, open, high, low, close, volume FROM d) GROUP BY ticker, date),
+k AS (SELECT ticker, date, count(DISTINCT response_id) AS responses, min(volume) AS min_volume,
+             max(volume) AS max_volume FROM d GROUP BY ticker, date)
+SELECT v.ticker, v.date, v.versions, k.responses, k.min_volume, k.max_volume
+FROM v JOIN k USING (ticker, date) WHERE v.versions >= 2
+"""
+
+MERGE_BAR_HISTORY_SQL = DECODED_BARS_SQL + """
+SELECT ticker, date,
+  arg_max(open, (requested_at, response_id)) AS open, arg_max(high, (requested_at, response_id)) AS high,
+  arg_max(low, (requested_at, response_id)) AS low, arg_max(close, (requested_at, response_id)) AS close,
+  arg_max(volume, (requested_at, response_id)) AS volume,
+  arg_max(response_id, (requested_at, response_id)) AS response_id,
+  arg_max(requested_at, (requested_at, response_id)) AS requested_at
+FROM d GROUP BY ticker, date
+"""
+
+# Latest ok response per ticker and its bars, as the per-ticker files hold them.
+_LATEST_OK_SQL = """,
+latest AS (SELECT ticker, arg_max(response_id, (requested_at, response_id)) AS rid
+           FROM o WHERE outcome = 'ok' GROUP BY ticker),
+files AS (SELECT d.date, d.open, d.high, d.low, d.close, d.volume, d.ticker
+          FROM d JOIN latest ON d.response_id = latest.rid)
+"""
+
+WRITE_BARS_BY_TICKER_SQL = DECODED_BARS_SQL + _LATEST_OK_SQL + "SELECT * FROM files"
+
+INGEST_AND_CLEAN_SQL = (
+    DECODED_BARS_SQL
+    + _LATEST_OK_SQL
+    + """
+SELECT DISTINCT * FROM files WHERE ticker IN (SELECT ticker FROM tickers)
+  AND NOT (date IS NULL AND open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL
+           AND volume IS NULL AND ticker IS NULL)
+"""
+)
+
+LAND_TICKER_FILES_SQL = (
+    DECODED_BARS_SQL
+    + _LATEST_OK_SQL
+    + """,
+u AS (SELECT DISTINCT ticker FROM tickers),
+last AS (SELECT ticker, arg_max(outcome, (requested_at, response_id)) AS last_outcome FROM o GROUP BY ticker),
+n AS (SELECT ticker, count(*) AS bars FROM files GROUP BY ticker)
+SELECT u.ticker, last.last_outcome, latest.rid AS file_response_id, coalesce(n.bars, 0) AS bars
+FROM u LEFT JOIN last USING (ticker) LEFT JOIN latest USING (ticker) LEFT JOIN n USING (ticker)
+"""
+)
+
+PROJECT_OHLCV_SQL = RESPONSE_OUTCOMES_SQL.replace("),\no AS (", "),\nunused AS (", 1) + """
+SELECT response_id, ticker,
+  list_filter(['open', 'high', 'low', 'close', 'volume'], lambda k: list_bool_or(list_transform(bars,
+      lambda b: json_type(b) = 'OBJECT' AND list_contains(json_keys(b), k)))) AS kept,
+  len(list_filter(['open', 'high', 'low', 'close', 'volume'], lambda k: list_bool_or(list_transform(bars,
+      lambda b: json_type(b) = 'OBJECT' AND list_contains(json_keys(b), k))))) > 0 AS has_ohlcv
+FROM q WHERE j IS NOT NULL AND n_bars > 0
+"""
+
+EPOCH_TO_EXCHANGE_TIME_SQL = """
+WITH b AS (
+  SELECT unnest(CAST(json_extract(body, '$.results[0].historicalDataPrice') AS JSON[])) AS bar
+  FROM quote_responses
+  WHERE body IS NOT NULL AND json_valid(body)
+    AND json_type(body, '$.results[0].historicalDataPrice') = 'ARRAY'),
+e AS (
+  SELECT DISTINCT CAST(json_extract_string(bar, '$.date') AS BIGINT) AS epoch_seconds FROM b
+  WHERE json_type(bar) = 'OBJECT' AND json_type(bar, '$.date') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND try_cast(json_extract_string(bar, '$.date') AS DOUBLE) = floor(try_cast(json_extract_string(bar, '$.date') AS DOUBLE)))
+SELECT epoch_seconds,
+       CAST(timezone('America/Sao_Paulo', to_timestamp(epoch_seconds)) AS TIMESTAMP) AS local_time
+FROM e
+"""
+
+STREAM_OUTCOME_COUNTS_SQL = RESPONSE_OUTCOMES_SQL + """
+SELECT date_trunc('hour', requested_at) AS window_start, outcome, count(*) AS responses
+FROM o GROUP BY 1, 2
+"""
+
+UNION_BY_NAME_SQL = DECODED_BARS_SQL + """
+SELECT date, open, high, low, close, volume, ticker, CAST(NULL AS BIGINT) AS response_id,
+       CAST(NULL AS TIMESTAMPTZ) AS requested_at
+FROM bar_panel
+UNION ALL
+SELECT date, open, high, low, close, volume, ticker, response_id, requested_at FROM d
+"""

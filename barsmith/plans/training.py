@@ -261,3 +261,50 @@ def train_and_score(spark: SparkSession, bars: DataFrame, model_dir: str) -> Dat
 def train_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars to features, split, saved ensemble and scores for every complete row."""
     return train_and_score(spark, _bars(spark, data_dir), job_dir(spark, "train_and_score", data_dir))
+
+
+# The training table and its date split in SQL, for checking the jobs above.
+def _training_sql_body() -> str:
+    from barsmith.plans.features import FEATURE_SQL_BODY
+    from barsmith.schemas import FEATURE_TABLE_COLUMNS
+
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_TABLE_COLUMNS)
+    return FEATURE_SQL_BODY + f""",
+complete AS (SELECT * FROM feat WHERE {complete}),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS date_idx FROM (SELECT DISTINCT date FROM complete)),
+split AS (
+  SELECT date, date_idx,
+    CASE WHEN date_idx >= n - {VALID_DAYS} THEN 'valid' WHEN date_idx >= {SKIP_DAYS} THEN 'train' ELSE 'skip' END AS split,
+    CASE WHEN date_idx < n - {VALID_DAYS} AND date_idx >= {SKIP_DAYS} THEN date_idx - {SKIP_DAYS} END AS train_idx
+  FROM cal, (SELECT count(*) AS n FROM cal) k),
+folds AS (
+  SELECT CAST(f.fold AS INTEGER) AS fold, s.date, s.split AS role
+  FROM split s, range({N_FOLDS}) f(fold)
+  WHERE s.split = 'valid' OR (s.split = 'train' AND s.train_idx % {N_FOLDS} <> f.fold))
+"""
+
+
+TRAINING_SQL_BODY = _training_sql_body()
+
+CHRONOLOGICAL_SPLIT_SQL = TRAINING_SQL_BODY + "SELECT date, date_idx, split, train_idx FROM split"
+
+INTERLEAVED_FOLDS_SQL = TRAINING_SQL_BODY + "SELECT fold, date, role FROM folds"
+
+SPLIT_SUMMARY_SQL = TRAINING_SQL_BODY + """,
+per_date AS (SELECT date, count(*) AS n FROM complete GROUP BY date)
+SELECT fold, role, min(date) AS first_date, max(date) AS last_date, count(*) AS n_dates,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows
+FROM folds LEFT JOIN per_date USING (date) GROUP BY fold, role
+"""
+
+FILTER_BY_DATES_SQL = TRAINING_SQL_BODY + """
+SELECT c.ticker, c.date, c.target, s.split FROM complete c JOIN split s USING (date)
+WHERE s.split IN ('train', 'valid')
+"""
+
+WEIGHTED_R2_SQL = TRAINING_SQL_BODY + """
+SELECT s.split, count(*) AS n,
+       1 - (sum((c.return_5d - c.target) * (c.return_5d - c.target)) / count(*))
+         / (sum(c.target * c.target) / count(*) + 1e-38) AS r2
+FROM complete c JOIN split s USING (date) WHERE s.split IN ('train', 'valid') GROUP BY s.split
+"""

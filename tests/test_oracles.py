@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barsmith.plans import features, files, ingest, panel, supplier
+from barsmith.plans import features, files, ingest, panel, supplier, training
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -29,6 +29,27 @@ CASES = [
     (panel.write_combined_csv_job, panel.WRITE_COMBINED_CSV_SQL),
     (panel.feature_store_roundtrip_job, panel.FEATURE_STORE_ROUNDTRIP_SQL),
     (ingest.filter_universe_job, ingest.FILTER_UNIVERSE_SQL),
+    (ingest.classify_quote_responses_job, ingest.CLASSIFY_QUOTE_RESPONSES_SQL),
+    (ingest.decode_quote_payloads_job, ingest.DECODE_QUOTE_PAYLOADS_SQL),
+    (ingest.response_outcome_counts_job, ingest.RESPONSE_OUTCOME_COUNTS_SQL),
+    (ingest.missing_universe_tickers_job, ingest.MISSING_UNIVERSE_TICKERS_SQL),
+    (ingest.conflicting_quote_bars_job, ingest.CONFLICTING_QUOTE_BARS_SQL),
+    (ingest.merge_bar_history_job, ingest.MERGE_BAR_HISTORY_SQL),
+    (ingest.write_bars_by_ticker_job, ingest.WRITE_BARS_BY_TICKER_SQL),
+    (ingest.ingest_and_clean_job, ingest.INGEST_AND_CLEAN_SQL),
+    (ingest.land_ticker_files_job, ingest.LAND_TICKER_FILES_SQL),
+    (ingest.project_ohlcv_job, ingest.PROJECT_OHLCV_SQL),
+    (ingest.epoch_to_exchange_time_job, ingest.EPOCH_TO_EXCHANGE_TIME_SQL),
+    (ingest.union_by_name_job, ingest.UNION_BY_NAME_SQL),
+    (files.scan_bars_csv_job, files.SCAN_BARS_CSV_SQL),
+    (files.scan_skip_bad_files_job, files.SCAN_SKIP_BAD_FILES_SQL),
+    (files.combine_ticker_files_job, files.COMBINE_TICKER_FILES_SQL),
+    (files.build_feature_store_job, files.BUILD_FEATURE_STORE_SQL),
+    (training.chronological_split_job, training.CHRONOLOGICAL_SPLIT_SQL),
+    (training.interleaved_folds_job, training.INTERLEAVED_FOLDS_SQL),
+    (training.split_summary_job, training.SPLIT_SUMMARY_SQL),
+    (training.filter_by_dates_job, training.FILTER_BY_DATES_SQL),
+    (training.weighted_r2_job, training.WEIGHTED_R2_SQL),
     (files.normalize_headers_job, files.NORMALIZE_HEADERS_SQL),
     (files.parse_bar_timestamps_job, files.PARSE_BAR_TIMESTAMPS_SQL),
     (supplier.supplier_bar_panel_job, supplier.SUPPLIER_BAR_PANEL_SQL),
