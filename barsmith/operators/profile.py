@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from barsmith.schemas import OHLCV
 
 
 def bars_per_ticker(df: DataFrame) -> DataFrame:
@@ -108,7 +107,6 @@ def feature_columns_of(columns: list[str], excluded: set[str]) -> list[str]:
 
 
 __all__ = [
-    "OHLCV",
     "bars_per_ticker",
     "column_ranges",
     "conflicting_bar_keys",

@@ -46,7 +46,7 @@ def filter_universe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses for tracked tickers only (exact string match)."""
     narrow = _responses(spark, data_dir).select("response_id", "ticker", "requested_at", "status")
     kept = narrow.join(_universe(spark, data_dir), "ticker", "left_semi")
-    return kept.dropDuplicates(["response_id"])
+    return kept.dropDuplicates(["response_id"]).select("response_id", "ticker", "requested_at", "status")
 
 
 FILTER_UNIVERSE_SQL = """
@@ -340,14 +340,10 @@ SELECT v.ticker, v.date, v.versions, k.responses, k.min_volume, k.max_volume
 FROM v JOIN k USING (ticker, date) WHERE v.versions >= 2
 """
 
-MERGE_BAR_HISTORY_SQL = DECODED_BARS_SQL + """
-SELECT ticker, date,
-  arg_max(open, (requested_at, response_id)) AS open, arg_max(high, (requested_at, response_id)) AS high,
-  arg_max(low, (requested_at, response_id)) AS low, arg_max(close, (requested_at, response_id)) AS close,
-  arg_max(volume, (requested_at, response_id)) AS volume,
-  arg_max(response_id, (requested_at, response_id)) AS response_id,
-  arg_max(requested_at, (requested_at, response_id)) AS requested_at
-FROM d GROUP BY ticker, date
+MERGE_BAR_HISTORY_SQL = DECODED_BARS_SQL + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                         ORDER BY requested_at DESC, response_id DESC) AS rn FROM d)
+SELECT ticker, date, open, high, low, close, volume, response_id, requested_at FROM ranked WHERE rn = 1
 """
 
 # Latest ok response per ticker and its bars, as the per-ticker files hold them.

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.features import technical_features
-from barsmith.operators.merge import changed_tickers
+from barsmith.operators.merge import changed_tickers, latest_bar_per_key
 from barsmith.plans.ingest import landing_midpoint, merge_history_at_cutoff
 from barsmith.schemas import FEATURE_TABLE_COLUMNS
 from barsmith.sources import quotes
-from barsmith.operators.merge import latest_bar_per_key
 from barsmith.sources.tables import job_dir, read_table
 
 N_BUCKETS = 64

@@ -48,11 +48,6 @@ _OHLCV_KEYS = "array(" + ", ".join(f"'{k}'" for k in OHLCV) + ")"
 _NUMERIC_VARIANT = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def distinct_responses(df: DataFrame) -> DataFrame:
-    """One row per response_id; rows sharing an id are identical copies."""
-    return df.dropDuplicates(["response_id"])
-
-
 def _whole_number(v: str) -> str:
     """SQL test that the variant ``v`` holds a JSON number with no fraction that fits BIGINT."""
     return (
@@ -186,8 +181,3 @@ def bar_epochs(responses: DataFrame) -> DataFrame:
         F.expr("try_variant_get(m['date'], '$', 'bigint')").alias("epoch_seconds")
     )
     return whole.distinct().select("epoch_seconds", epoch_to_exchange_time(F.col("epoch_seconds")).alias("local_time"))
-
-
-def latest_first() -> Column:
-    """Ordering key for 'latest response': greatest requested_at, then greatest response_id."""
-    return F.struct("requested_at", "response_id")
