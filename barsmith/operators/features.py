@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import nan_to_null, safe_div
 from barsmith.schemas import BAR_COLUMNS, FEATURE_COLUMNS, OHLCV, TARGET
+from barsmith.sources.tables import ensure_checkpoint_dir
 
 # Longest look back of any feature: sma_50 reads the 49 rows before the current one
 # (return_21d reads 21, volatility_21d 21 via return_1d, rsi 14).
@@ -49,13 +50,15 @@ def index_series(
     bars: DataFrame,
     bucket: str = DEFAULT_BUCKET,
     select_one_per_key: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """One bar per (ticker, date) with its 0-based position ``_i`` and ``close_filled``.
 
     ``close_filled`` is the latest non-NULL close at or before the row in its
     ticker, NULL only before the ticker's first close. With
     ``select_one_per_key=False`` the caller promises unique keys and the
-    selection aggregate is skipped.
+    selection aggregate is skipped. With ``materialize`` (the default) the
+    series is checkpointed to ``spark.checkpoint.dir`` here, which runs a job.
     """
     s = bars.select(
         "ticker",
@@ -68,6 +71,12 @@ def index_series(
         s = s.groupBy("ticker", "_bucket", "date").agg(F.max(ranked).alias("_bar")).select(
             "ticker", "_bucket", "date", *(F.col(f"_bar.{c}").alias(c) for c in OHLCV)
         )
+    if materialize:
+        # Both the per-month offsets and the numbering read the series; a reliable
+        # checkpoint computes it once, keeps its (ticker, month) partitioning so
+        # neither reader shuffles it again, and cuts the lineage back to the input.
+        ensure_checkpoint_dir(s.sparkSession)
+        s = s.checkpoint(eager=True)
 
     per_bucket = s.groupBy("ticker", "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
