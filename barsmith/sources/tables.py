@@ -20,10 +20,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     tasks while the rest of the cluster idles. Filters and column pruning still
     reach the scan below the repartition.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def shared_dir(spark: SparkSession) -> str:
