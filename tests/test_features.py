@@ -144,3 +144,19 @@ def test_rsi_stays_in_range_and_target_matches_later_return(spark):
     for i in range(len(rows) - 5):
         t, r5 = rows[i]["target"], rows[i + 5]["return_5d"]
         assert (t is None and r5 is None) or t == pytest.approx(r5)
+
+
+@pytest.mark.parametrize("tz", ["America/Sao_Paulo", "Pacific/Kiritimati"])
+def test_session_time_zone_does_not_matter(spark, tz):
+    # wall-clock bars around a São Paulo daylight-saving gap (2018-11-04 00:00 did not exist there)
+    start = datetime(2018, 10, 20, 0, 30)
+    rows = [(start + timedelta(days=i), 1.0, 1.0, 1.0, float(10 + i % 7), 5.0, "T") for i in range(80)]
+    df = spark.createDataFrame(rows, BAR_SCHEMA)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = spark_frame(technical_features(df, chunk_rows=64))
+    spark.conf.set("spark.sql.session.timeZone", tz)
+    try:
+        got = technical_features(df, chunk_rows=64)
+        assert_same_rows(got, expected, rel=1e-12)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
