@@ -111,3 +111,21 @@ def test_latest_response_wins_whatever_the_order(spark):
 def test_copies_count_once_in_classification(responses):
     assert quotes.classify_responses(responses).count() == len(CASES)
     assert quotes.classify_responses(responses).filter(F.col("outcome") == "ok").count() == 1
+
+
+def test_approx_summary_counts_bars_exactly_and_estimates_closely(spark, sf001):
+    from barsmith.plans.ingest import approx_panel_summary_job
+    from barsmith.sources.tables import read_table
+
+    responses = read_table(spark, sf001, "quote_responses")
+    got = approx_panel_summary_job(spark, sf001).collect()[0]
+    bars = quotes.decode_payloads(responses)
+    exact = bars.agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_distinct("ticker").alias("t"),
+        F.count_distinct("date").alias("d"),
+        F.count_distinct("ticker", "date").alias("k"),
+    ).collect()[0]
+    assert got["bars"] == exact["bars"]
+    for est, true in [("tickers_est", "t"), ("dates_est", "d"), ("keys_est", "k")]:
+        assert abs(got[est] - exact[true]) <= 0.05 * exact[true]
