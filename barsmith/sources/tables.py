@@ -2,41 +2,31 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table, stored as ``{data_dir}/{name}.parquet``, spread over the task slots."""
-    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has task slots.
-
-    A large table has far more splits than slots and is returned as it is; a
-    table stored as a few large row groups would otherwise be parsed by a few
-    tasks while the rest of the cluster idles. Filters and column pruning still
-    reach the scan below the repartition.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(slots) if splits < slots else df
+    """A landed table, stored as ``{data_dir}/{name}.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
     Every executor can read it, so tables written there survive a lost executor.
+    A local session without that setting gets a temporary folder of its own; on a
+    cluster, where executors do not see each other's folders, the setting is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder there")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can read")
+        d = tempfile.mkdtemp(prefix="barsmith-")
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
@@ -57,3 +47,14 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/barsmith/{job}/{tag}"
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the stored table.
+
+    Later readers neither compute it again nor depend on the executors that did,
+    and the planner knows the table's real size.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
