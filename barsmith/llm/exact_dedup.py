@@ -2,41 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.filters import FILTER_SLOTS, flag_keys, key_filter
 from barsmith.llm.texts import fold_case, folded_sha256
 from barsmith.sources.tables import store
 
-#: Slots of the filter that tells which keys occur more than once; 2**25 bits take 4 MB.
-FILTER_SLOTS = 1 << 25
-
-
-def _slot(key: Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(slots)) + 1
-
-
 def _repeated(keys: DataFrame, slots: int) -> DataFrame:
-    """A bitmap of fixed size whose bits mark the keys that occur more than once."""
-    slot = _slot(F.col("key"), slots)
-    return (
-        keys.groupBy("key")
-        .count()
-        .filter("count > 1")
-        .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    )
-
-
-def _keep_repeated(df: DataFrame, key: Column, bitmap: DataFrame, slots: int) -> DataFrame:
-    """Add ``repeated``: whether the row's key may occur more than once (never wrong if it does)."""
-    slot = _slot(key, slots)
-    at = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.call_function("getbit", byte, (at % 8).cast("int"))
-    # the bitmap has at most slots / 8 bytes, whatever the number of rows
-    joined = df.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "bucket", "left")
-    return joined.withColumn("repeated", F.coalesce(bit == 1, F.lit(False))).drop("bucket", "bits")
+    """A filter for the keys that occur more than once."""
+    return key_filter(keys.groupBy("key").count().filter("count > 1"), slots)
 
 
 def exact_duplicates(
@@ -58,20 +33,17 @@ def exact_duplicates(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     length = F.octet_length(text)
     prefix = F.struct(length, F.xxhash64(fold_case(F.left(text, F.lit(prefix_chars)))))
-    key = F.col("key")
 
     lengths = _repeated(docs.select(length.alias("key")), filter_slots)
-    same_length = _keep_repeated(docs.select("text", length.alias("key")), key, lengths, filter_slots)
-    prefixes = _repeated(same_length.filter("repeated").select(prefix.alias("key")), filter_slots)
+    same_length = flag_keys(docs.select("text"), length, lengths, "_same_length", filter_slots).filter("_same_length")
+    prefixes = _repeated(same_length.select(prefix.alias("key")), filter_slots)
 
-    rows = docs.select(F.col("doc_id").cast("long"), *carry, text.alias("_text"), length.alias("_length"))
-    rows = _keep_repeated(rows, F.col("_length"), lengths, filter_slots).withColumnRenamed("repeated", "_same_length")
-    whole = F.struct("_length", F.xxhash64(fold_case(F.left("_text", F.lit(prefix_chars)))))
-    rows = _keep_repeated(rows, F.when(F.col("_same_length"), whole), prefixes, filter_slots)
+    rows = docs.select(F.col("doc_id").cast("long"), *carry, text.alias("text"))
+    rows = flag_keys(rows, length, lengths, "_same_length", filter_slots)
+    rows = flag_keys(rows, F.when(F.col("_same_length"), prefix), prefixes, "_same_prefix", filter_slots)
+    whole = F.when(F.col("_same_length") & F.col("_same_prefix"), F.col("text"))
     hashed = store(
-        rows.select(
-            "doc_id", *carry, folded_sha256(F.when(F.col("_same_length") & F.col("repeated"), F.col("_text"))).alias("_digest")
-        ),
+        rows.select("doc_id", *carry, folded_sha256(whole).alias("_digest")),
         "exact_duplicates",
     )
     groups = hashed.filter("_digest is not null").groupBy("_digest").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barsmith.llm.anchors import anchored_runs, join_hashes
+from barsmith.llm.filters import flag_keys, key_filter
 from barsmith.llm.workers import share_package
 from barsmith.sources.tables import store
 
@@ -260,9 +261,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, filter_slots: int = FILTE
     text: Column = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     texts = texts.withColumns({"doc": F.coalesce("doc_id", F.lit(2**63 - 1)), "text_key": F.xxhash64("text")})
-    spans = repeated_spans(texts, length, filter_slots).distinct().groupBy(*PLACE).agg(
+    spans = repeated_spans(texts, length, filter_slots).groupBy(*PLACE).agg(
         F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")
     )
+    spans = store(spans, "repeated_spans")
+    # texts that keep every byte need not be shuffled to meet their spans
+    place = F.struct(*PLACE)
+    texts = flag_keys(texts, place, key_filter(spans.select(place.alias("key"))), "_cut")
+    columns = ["doc_id", "text", "begins", "ends"]
+    none = F.lit(None).cast("array<int>")
+    untouched = texts.filter("not _cut").select("doc_id", "text", none.alias("begins"), none.alias("ends"))
+    together = texts.filter("_cut").join(spans, PLACE, "left").select(*columns).unionByName(untouched)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -281,6 +290,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, filter_slots: int = FILTE
                 names, kinds = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept"), (*[pa.int64()] * 4, pa.binary())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], list(names))
 
-    return texts.join(spans, PLACE, "left").select("doc_id", "text", "begins", "ends").mapInArrow(
+    return together.mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
