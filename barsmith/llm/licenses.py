@@ -33,7 +33,7 @@ NOTICES = {
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Word k-grams of this length vote for long templates; a shorter template is one k-gram.
-GRAM_WORDS = 5
+GRAM_WORDS = 3
 
 #: Diagonals this close count as one: that many words may be missing or inserted within a span.
 NEIGHBOUR_WORDS = 2

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.workers import share_package
+from barsmith.sources.tables import store
 
 #: Each labeller judges a share of the text: beyond its second bound it votes against the text, up to its first
 #: bound for it, and in between not at all.
@@ -50,9 +51,13 @@ class TextViews:
         self.traits = np.zeros((0, 7), np.int64)
 
     def _traits(self, word: str) -> tuple[int, ...]:
-        symbols = len(word) - sum(map(str.isalnum, word))
-        shape = int.from_bytes(hashlib.blake2b(word_shape(word).encode(), digest_size=4).digest())
-        return len(word), symbols, sum(map(str.isalpha, word)), sum(map(str.isupper, word)), symbols == len(word), symbols > 1, shape
+        if word.isalpha():
+            symbols, letters = 0, len(word)
+        else:
+            symbols, letters = len(word) - sum(map(str.isalnum, word)), sum(map(str.isalpha, word))
+        capitals = 0 if word.islower() else sum(map(str.isupper, word))
+        shape = zlib.crc32(word_shape(word).encode())
+        return len(word), symbols, letters, capitals, symbols == len(word), symbols > 1, shape
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         fresh = [w for w in set(words) if w not in self.numbers]
@@ -63,22 +68,25 @@ class TextViews:
             self.traits = np.concatenate([self.traits, np.array([self._traits(w) for w in fresh], np.int64)])
         return np.array([self.numbers[w] for w in words], np.int64)
 
-    def view(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One row per text: the shares that ``LABELLERS`` judge, and the features. Empty texts have zeros."""
+    def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Number and text of every word, which of them repeat the word before, and the words per text."""
         split = [t.split() for t in texts]
-        n = np.array([len(w) for w in split])
+        n = np.array([len(w) for w in split], np.int64)
         words = self._look_up([w for ws in split for w in ws])
         text = np.repeat(np.arange(len(texts)), n)
+        return words, text, (text[1:] == text[:-1]) & (words[1:] == words[:-1]), n
+
+    def measures(self, texts: list[str]) -> np.ndarray:
+        """The shares that ``LABELLERS`` judge, one row per text; an empty text has zeros."""
+        words, text, repeats, n = self._words(texts)
         traits = self.traits[words]
         sums = np.stack([np.bincount(text, traits[:, i], len(texts)) for i in range(6)], 1)
-        follows = text[1:] == text[:-1]
-        repeats = follows & (words[1:] == words[:-1])
         places, counts = np.unique(text * (len(self.numbers) + 1) + words, return_counts=True)
         commonest = np.zeros(len(texts))
         np.maximum.at(commonest, places // (len(self.numbers) + 1), counts)
         lines = [[x for x in map(str.strip, t.split("\n")) if x] for t in texts]
         some = np.maximum(n, 1)
-        measures = np.column_stack(
+        return np.column_stack(
             [
                 np.maximum(sums[:, 1] - 5, 0) / np.maximum(sums[:, 0], 1),
                 sums[:, 3] / np.maximum(sums[:, 2], 1),
@@ -90,13 +98,18 @@ class TextViews:
                 np.bincount(text, traits[:, 0] > 30, len(texts)) / some,
             ]
         )
-        # word shapes, and pairs of neighbouring shapes, of which a repeated word is one of its own
-        shape = traits[:, 6]
+
+    def features(self, texts: list[str]) -> np.ndarray:
+        """Hashed word shapes and pairs of neighbouring shapes, one row per text; a repeated word is a pair of its own.
+
+        Each has the square root of its share, which gives rare and frequent shapes comparable weight.
+        """
+        words, text, repeats, n = self._words(texts)
+        shape = self.traits[words, 6]
+        follows = text[1:] == text[:-1]
         pairs = np.where(repeats, 7, shape[:-1] * 31 + shape[1:] + 11)[follows]
         at = np.concatenate([text, text[1:][follows]]) * FEATURES + np.concatenate([shape, pairs]) % FEATURES
-        shares = np.bincount(at, minlength=len(texts) * FEATURES).reshape(-1, FEATURES) / some[:, None]
-        # square roots give rare and frequent shapes comparable weight
-        return measures, np.sqrt(shares)
+        return np.sqrt(np.bincount(at, minlength=len(texts) * FEATURES).reshape(-1, FEATURES) / np.maximum(n, 1)[:, None])
 
 
 def _small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -111,7 +124,7 @@ def vote_patterns(docs: DataFrame) -> DataFrame:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         views = TextViews()
         for batch in _small(batches):
-            measures, _ = views.view([t or "" for t in batch.column(0).to_pylist()])
+            measures = views.measures([t or "" for t in batch.column(0).to_pylist()])
             votes = np.where(measures <= good, "+", np.where(measures > bad, "-", "0"))
             yield pa.record_batch([batch.column(0), pa.array(["".join(v) for v in votes], pa.string())], ["text", "votes"])
 
@@ -162,7 +175,7 @@ def fit_quality_scorer(docs: DataFrame, most_rows: int = 10_000) -> tuple[np.nda
         views = TextViews()
         for batch in _small(batches):
             p = np.array([weighed[v] for v in batch.column(1).to_pylist()])
-            x = list(views.view([t or "" for t in batch.column(0).to_pylist()])[1])
+            x = list(views.features([t or "" for t in batch.column(0).to_pylist()]))
             for label, weight in ((1.0, p), (0.0, 1 - p)):
                 yield pa.record_batch(
                     [pa.array(x, pa.list_(pa.float64())), pa.array(np.full(len(p), label)), pa.array(weight)], ["x", "label", "weight"]
@@ -170,7 +183,8 @@ def fit_quality_scorer(docs: DataFrame, most_rows: int = 10_000) -> tuple[np.nda
 
     chosen = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * part)) if part < 1 else docs
     rows = vote_patterns(chosen).mapInArrow(featurise, "x array<double>, label double, weight double").filter("weight > 0.001")
-    rows = rows.select(array_to_vector("x").alias("features"), "label", "weight")
+    # the regression reads its rows many times
+    rows = store(rows, "quality_sample").select(array_to_vector("x").alias("features"), "label", "weight")
     model = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=50, standardization=False).fit(rows)
     return model.coefficients.toArray(), float(model.intercept)
 
@@ -188,7 +202,7 @@ def score_quality(docs: DataFrame, scorer: tuple[np.ndarray, float], column: str
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         views = TextViews()
         for texts in batches:
-            z = [views.view([t or "" for t in texts[i : i + 1000]])[1] @ weights + intercept for i in range(0, len(texts), 1000)]
+            z = [views.features([t or "" for t in texts[i : i + 1000]]) @ weights + intercept for i in range(0, len(texts), 1000)]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(z), -30, 30))))
 
     return docs.withColumn(column, score(F.col("text").cast("string")))
