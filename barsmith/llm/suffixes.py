@@ -208,9 +208,10 @@ def repeated_spans(docs: DataFrame, length: int = 100, filter_slots: int = FILTE
     edges = store(runs(unsettled, "suffix binary, before binary, doc long, text_key long, anchor long"), "suffixes")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        filled = [b for b in batches if b.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         suffixes, before = table.column("suffix").to_pylist(), table.column("before").to_pylist()
         doc, key, anchor = (table.column(c).to_numpy() for c in ("doc", "text_key", "anchor"))
         rank = np.empty(len(doc), np.int64)
