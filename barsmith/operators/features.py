@@ -91,7 +91,10 @@ def index_series(
     )
 
     wb = Window.partitionBy("ticker", "_bucket").orderBy("date")
-    return s.join(per_bucket, ["ticker", "_bucket"]).select(
+    # bars without a ticker or a date form series of their own
+    per_bucket = per_bucket.select(F.col("ticker").alias("_t"), F.col("_bucket").alias("_b"), "_offset", "_carry")
+    same = F.col("ticker").eqNullSafe(F.col("_t")) & F.col("_bucket").eqNullSafe(F.col("_b"))
+    return s.join(per_bucket, same).select(
         "ticker",
         "date",
         *OHLCV,

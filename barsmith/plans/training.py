@@ -84,6 +84,7 @@ def prepare_training(spark: SparkSession, bars: DataFrame, model_dir: str):
     rows = clean.drop_incomplete_rows(table)
     plan_rows = narrow.narrowing_plan(rows).collect()
     narrow.apply_narrowing(rows, plan_rows).write.mode("overwrite").parquet(f"{model_dir}/training_table")
+    rows = spark.read.parquet(f"{model_dir}/training_table")
     calendar = splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS).persist()
     features = feature_columns_of(table.columns, NON_FEATURE_COLUMNS)
     labelled = rows.join(calendar.filter(F.col("split") != "skip"), "date")
@@ -93,6 +94,7 @@ def prepare_training(spark: SparkSession, bars: DataFrame, model_dir: str):
 
 def train_ensemble(spark: SparkSession, bars: DataFrame, model_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """The training job: features, split, folds x profiles, saved ensemble; per-member report."""
+    _mark(spark, model_dir, complete=False)
     _, features, _, assembled = prepare_training(spark, bars, model_dir)
     members = ens.train_members(spark, assembled, n_folds=n_folds)
     ens.save_ensemble(spark, ens.Ensemble(features, members), f"{model_dir}/ensemble")
@@ -103,14 +105,18 @@ def train_ensemble(spark: SparkSession, bars: DataFrame, model_dir: str, n_folds
     )
     ens.curves_report(spark, members).write.mode("overwrite").parquet(f"{model_dir}/curves")
     assembled.unpersist()
+    _mark(spark, model_dir, complete=True)
     return spark.read.parquet(f"{model_dir}/report")
 
 
+def _mark(spark: SparkSession, model_dir: str, complete: bool) -> None:
+    """Record whether the model folder holds a finished training."""
+    spark.createDataFrame([(complete,)], "complete boolean").write.mode("overwrite").parquet(f"{model_dir}/state")
+
+
 def _complete(spark: SparkSession, model_dir: str) -> bool:
     try:
-        spark.read.parquet(f"{model_dir}/curves").schema
-        spark.read.parquet(f"{model_dir}/report").schema
-        return True
+        return spark.read.parquet(f"{model_dir}/state").first()["complete"]
     except AnalysisException:
         return False
 
@@ -140,8 +146,11 @@ def score_saved(spark: SparkSession, model_dir: str, out_path: str | None = None
     return spark.read.parquet(out_path)
 
 
-def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "ensemble", data_dir)
+def _model_dir(spark: SparkSession, data_dir: str, table: str = "bar_panel") -> str:
+    """One folder per content of the bar table, so that changed bars are trained on afresh."""
+    bars = read_table(spark, data_dir, table)
+    state = bars.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*bars.columns).cast("decimal(38,0)"))).first()
+    return job_dir(spark, "ensemble", f"{data_dir}/{table}#{state[0]}#{state[1]}")
 
 
 def train_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +163,9 @@ def _trained(spark: SparkSession, data_dir: str) -> str:
 
 
 def train_fold_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fold x profile member, scored on the validation dates."""
-    return spark.read.parquet(f"{_trained(spark, data_dir)}/report")
+    """Every fold x profile member over several years of bars, scored on the validation dates."""
+    bars = read_table(spark, data_dir, "training_panel")
+    return spark.read.parquet(f"{ensure_trained(spark, bars, _model_dir(spark, data_dir, 'training_panel'))}/report")
 
 
 def early_stopping_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,23 +222,29 @@ def ensemble_save_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     diffs = (
         after.join(before.withColumnRenamed("prediction", "before"), ["member", "ticker", "date"], "full")
         .groupBy("member")
-        .agg(F.max(F.abs(F.col("prediction") - F.col("before"))).alias("max_abs_diff"))
+        .agg(
+            F.max(F.abs(F.col("prediction") - F.col("before"))).alias("max_abs_diff"),
+            F.count_if(F.col("prediction").isNull() | F.col("before").isNull()).alias("unmatched"),
+        )
     )
     info = spark.createDataFrame(
         [(m["name"], m["fold"], m["profile"], model.numFeatures) for m, model in zip(manifest["members"], reloaded)],
         "member string, fold int, profile string, n_features int",
     )
     out = info.join(diffs, "member", "left").select(
-        "member", "fold", "profile", "n_features", F.coalesce("max_abs_diff", F.lit(0.0)).alias("max_abs_diff")
+        "member", "fold", "profile", "n_features", "max_abs_diff", "unmatched"
     )
     rows = out.collect()
     assembled.unpersist()
+    if wrong := [r.member for r in rows if r.unmatched != 0 or r.max_abs_diff is None]:
+        raise RuntimeError(f"predictions of reloaded members cannot be compared with those made before saving: {wrong}")
+    out, rows = out.drop("unmatched"), [r[:-1] for r in rows]
     return spark.createDataFrame(rows, out.schema)
 
 
 def _assembled_from_store(spark: SparkSession, model_dir: str):
     table = files.read_feature_store(spark, f"{model_dir}/features")
-    rows = clean.drop_incomplete_rows(table)
+    rows = spark.read.parquet(f"{model_dir}/training_table")
     calendar = splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS)
     features = feature_columns_of(table.columns, NON_FEATURE_COLUMNS)
     labelled = rows.join(calendar.filter(F.col("split") != "skip"), "date")

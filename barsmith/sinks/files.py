@@ -15,6 +15,8 @@ from barsmith.schemas import BAR_COLUMNS, BAR_SCHEMA, OHLCV
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": BAR_TIME_FORMAT, "nullValue": ""}
+# Without these a ticker's own spaces are trimmed.
+_CSV_OPTIONS |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_combined_csv(df: DataFrame, path: str) -> bool:

@@ -74,6 +74,10 @@ def ticker_of(file_path):
     return F.regexp_extract(file_path, r"([^/]+)\.csv$", 1)
 
 
+#: A number field: digits with an optional sign, point and exponent.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """Every data line parsed by its file's header, with a ``malformed`` flag.
 
@@ -91,7 +95,8 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
         return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
     values = {c: raw(c) for c in BAR_FILE_COLUMNS}
-    parsed_num = {c: F.nullif(values[c], F.lit("")).try_cast("double") for c in OHLCV}
+    # a cast alone also takes 12d, NaN and Infinity
+    parsed_num = {c: F.when(values[c].rlike(NUMBER), values[c].try_cast("double")) for c in OHLCV}
     date_text = values["date"]
     bad_number = F.lit(False)
     for c in OHLCV:

@@ -67,7 +67,9 @@ def parse_responses(df: DataFrame) -> DataFrame:
     null stay distinguishable.
     """
     return (
-        df.withColumn("_json", F.expr("try_parse_json(body)"))
+        df.withColumn("_json", F.expr("try_parse_json('[' || body || ']')"))
+        # the parser stops after the first value; in brackets, anything after it is an error or a second element
+        .withColumn("_json", F.expr("if(try_variant_get(_json, '$[1]', 'variant') IS NULL, try_variant_get(_json, '$[0]', 'variant'), NULL)"))
         .withColumn("_results", F.expr("try_variant_get(_json, '$.results', 'array<variant>')"))
         .withColumn(
             "_bars", F.expr("try_variant_get(_json, '$.results[0].historicalDataPrice', 'array<variant>')")

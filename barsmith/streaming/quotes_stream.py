@@ -1,16 +1,15 @@
 """Keep a bar table and outcome counts up to date while quote responses land.
 
-Both jobs read a folder of landed response files as a stream. A response_id
-landed twice is dropped by streaming de-duplication (copies are identical, so
-they share ``landed_at``, which bounds the de-duplication state with a
-watermark). Progress is saved in a checkpoint folder, so a stopped job restarts
+Both jobs read a folder of landed response files as a stream. Files may land in
+any order and days late: nothing is dropped by age, and a response_id landed twice
+is told apart when the results are read. Progress is saved in a checkpoint folder, so a stopped job restarts
 where it left off.
 
 Sinks are change logs: each micro-batch writes only the rows it changed into
 its own ``batch=<id>`` folder, overwriting that folder if the batch is rerun
 after a failure. Readers merge the log with the same idempotent rule the batch
-jobs use (latest response wins; counts only grow), so a batch applied twice
-changes nothing and late rows count where they belong.
+jobs use (latest response wins; each response counts once), so a batch applied
+twice changes nothing and late rows count where they belong.
 """
 
 from __future__ import annotations
@@ -26,12 +25,10 @@ from barsmith.sources import quotes
 RESPONSE_SCHEMA = (
     "response_id bigint, ticker string, requested_at timestamp, landed_at timestamp, status int, body string"
 )
-DEDUP_DELAY = "1 hour"
 
 
 def _landed(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    stream = spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    return stream.withWatermark("landed_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["response_id"])
+    return spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def _classified(stream: DataFrame) -> DataFrame:
@@ -84,25 +81,22 @@ def start_outcome_counts(
 ) -> StreamingQuery:
     """Hourly (UTC, by requested_at) counts of response outcomes, kept as responses land.
 
-    There is no watermark on requested_at, so a response landing days late
-    still updates its own hour; state holds one count per hour and outcome.
+    The stream keeps each response's hour and outcome; they are counted on reading, so
+    a response landing days late still counts in its own hour.
     """
-    counts = (
-        _classified(_landed(spark, source, files_per_batch))
-        .groupBy(F.window("requested_at", "1 hour").alias("w"), "outcome")
-        .agg(F.count(F.lit(1)).alias("responses"))
-        .select(F.col("w.start").alias("window_start"), "outcome", "responses")
+    counts = _classified(_landed(spark, source, files_per_batch)).select(
+        "response_id", F.window("requested_at", "1 hour").start.alias("window_start"), "outcome"
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_outcome_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current hourly counts: the latest (largest) count written for each hour and outcome."""
-    changes = spark.read.parquet(f"{table}/changes")
-    return changes.groupBy("window_start", "outcome").agg(F.max("responses").alias("responses"))
+    """Current hourly counts; copies of a response, which share its outcome, count once."""
+    landed = spark.read.parquet(f"{table}/changes").select("response_id", "window_start", "outcome").distinct()
+    return landed.groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("responses"))

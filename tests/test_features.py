@@ -160,3 +160,12 @@ def test_session_time_zone_does_not_matter(spark, tz):
         assert_same_rows(got, expected, rel=1e-12)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_bars_without_ticker_or_date_are_kept(spark):
+    bars = spark.createDataFrame(
+        [(None, "A", 1.0), ("2024-01-02", None, 2.0), ("2024-01-02", "A", 3.0)], "day string, ticker string, close double"
+    ).selectExpr("cast(day as timestamp_ntz) as date", "close as open", "close as high", "close as low", "close", "close as volume", "ticker")
+    from barsmith.operators.features import technical_features
+
+    assert technical_features(bars).count() == 3

@@ -102,3 +102,20 @@ def test_parse_bar_timestamps_rejects_impossible_dates(spark):
     got = {r["line_no"]: r["date"] for r in bar_files.parse_bar_timestamps(lines).collect()}
     assert got == {2: None, 3: datetime(2024, 2, 28, 10), 4: None, 5: None}
     assert lines.filter(F.col("line_no") > 0).count() == 4
+
+
+def test_number_fields_hold_numbers_only(spark):
+    from barsmith.sources.bar_files import parse_bar_lines
+
+    # made-up lines
+    text = ["date,close", "2024-01-02 10:00:00,1.5", "2024-01-03 10:00:00,12d", "2024-01-04 10:00:00,NaN", "2024-01-05 10:00:00,-2e1"]
+    lines = spark.createDataFrame([("a/X.csv", i + 1, t) for i, t in enumerate(text)], "file_path string, line_no int, line string")
+    assert [r.malformed for r in parse_bar_lines(lines).orderBy("line_no").collect()] == [False, True, True, False]
+
+
+def test_spaces_in_tickers_survive_csv(spark, scratch_dir):
+    from barsmith.sinks import files
+
+    bars = spark.sql("select timestamp_ntz'2024-01-02 10:00:00' as date, 1d as open, 1d as high, 1d as low, 1d as close, 1d as volume, 'AB ' as ticker")
+    files.write_combined_csv(bars, f"{scratch_dir}/panel")
+    assert files.read_combined_csv(spark, f"{scratch_dir}/panel").first().ticker == "AB "

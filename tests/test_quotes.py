@@ -129,3 +129,13 @@ def test_approx_summary_counts_bars_exactly_and_estimates_closely(spark, sf001):
     assert got["bars"] == exact["bars"]
     for est, true in [("tickers_est", "t"), ("dates_est", "d"), ("keys_est", "k")]:
         assert abs(got[est] - exact[true]) <= 0.05 * exact[true]
+
+
+def test_text_after_a_json_value_is_bad_json(spark):
+    # made-up bodies
+    bodies = ['{"results": []} x', '{"results": []}', '{"results": []}, 1', "", None]
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id int, status int, body string")
+    from barsmith.sources import quotes
+
+    found = quotes.parse_responses(rows).withColumn("outcome", quotes.outcome_column()).orderBy("response_id")
+    assert [r.outcome for r in found.collect()] == ["bad_json", "no_results", "bad_json", "bad_json", "bad_json"]

@@ -83,3 +83,11 @@ def test_profiles_on_dirty_panel(spark):
     assert cov["A"]["bar_days"] == 2 and cov["A"]["missing_days"] == 1 and cov["B"]["missing_days"] == 0
     cal = profile.trading_calendar(df).orderBy("date_idx").collect()
     assert [r["date_idx"] for r in cal] == [0, 1, 2, 3]
+
+
+def test_stopping_point_ignores_what_follows_the_stall():
+    from barsmith.models.ensemble import stopping_point
+
+    curve = [100.0 - i for i in range(30)] + [90.0] * 60 + [1.0] * 10
+    assert stopping_point(curve, 50) == (30, True)
+    assert stopping_point(curve[:60], 50) == (30, False)
