@@ -50,7 +50,9 @@ def exact_duplicates(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
     out = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *carry]
-    copies = hashed.join(groups.filter("group_size > 1"), "_digest", "left")
+    # texts without a digest have no copies, and would all meet in one task of the join
+    copies = hashed.filter("_digest is not null").join(groups.filter("group_size > 1"), "_digest", "left")
+    copies = copies.unionByName(hashed.filter("_digest is null"), allowMissingColumns=True)
     return copies.withColumns(
         {
             "keep_id": F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")),
