@@ -187,13 +187,14 @@ def feature_frame(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     bucket: str = DEFAULT_BUCKET,
     select_one_per_key: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """All features plus the helper columns ``close_filled``, ``gain`` and ``loss``.
 
     Column pruning removes the windows a caller does not select, so the
     single-feature views below cost only what they read.
     """
-    halo = _with_halo(index_series(bars, bucket, select_one_per_key), chunk_rows)
+    halo = _with_halo(index_series(bars, bucket, select_one_per_key, materialize), chunk_rows)
     w = Window.partitionBy("ticker", "_chunk").orderBy("_i")
     out = halo.select(*BAR_COLUMNS, "close_filled", "_i", "_chunk", "_own")
     for layer in _layers(w):
@@ -206,13 +207,14 @@ def technical_features(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     bucket: str = DEFAULT_BUCKET,
     select_one_per_key: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """The bar columns, the fourteen features and ``target``, one row per (ticker, date).
 
     Warm-up NULLs are kept. Where a key holds several bars, the one with the
     largest close (NULL lowest, then largest volume) is used.
     """
-    return feature_frame(bars, chunk_rows, bucket, select_one_per_key).select(
+    return feature_frame(bars, chunk_rows, bucket, select_one_per_key, materialize).select(
         *BAR_COLUMNS, *FEATURE_COLUMNS, TARGET
     )
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsmith.functions.columns import safe_div
+from barsmith.operators.clean import one_bar_per_key
 from barsmith.operators.features import feature_view, technical_features
 from barsmith.sources.tables import read_table
 
@@ -64,7 +67,8 @@ def volume_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_low_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's high-low range as a share of its close."""
-    return feature_view(_bars(spark, data_dir), ["hl_ratio"])
+    bars = one_bar_per_key(_bars(spark, data_dir))
+    return bars.select("ticker", "date", safe_div(F.col("high") - F.col("low"), F.col("close")).alias("hl_ratio"))
 
 
 def forward_return_target_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,17 +90,13 @@ def response_outcome_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def conflicting_quote_bars(decoded: DataFrame) -> DataFrame:
     """(ticker, date) keys whose bars differ between responses (NULL equals NULL)."""
-    versions = decoded.select("ticker", "date", *OHLCV).distinct().groupBy("ticker", "date").agg(
-        F.count(F.lit(1)).alias("versions")
-    )
     per_key = decoded.groupBy("ticker", "date").agg(
+        F.count_distinct(F.struct(*OHLCV)).alias("versions"),
         F.count_distinct("response_id").alias("responses"),
         F.min("volume").alias("min_volume"),
         F.max("volume").alias("max_volume"),
     )
-    return versions.filter(F.col("versions") >= 2).join(per_key, ["ticker", "date"]).select(
-        "ticker", "date", "versions", "responses", "min_volume", "max_volume"
-    )
+    return per_key.filter(F.col("versions") >= 2)
 
 
 def conflicting_quote_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ GROUP BY ticker, date HAVING count(*) >= 2
 
 def select_feature_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature columns, in table order, from the feature table's schema."""
-    table = technical_features(_bars(spark, data_dir))
+    table = technical_features(_bars(spark, data_dir), materialize=False)
     names = profile.feature_columns_of(table.columns, NON_FEATURE_COLUMNS)
     return spark.createDataFrame(list(enumerate(names, start=1)), "position int, feature string")
 

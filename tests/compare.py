@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-LANDED_TABLES = ["bar_panel", "quote_responses", "eod_lines", "tickers", "lineitem"]
+LANDED_TABLES = ["bar_panel", "training_panel", "quote_responses", "eod_lines", "tickers", "lineitem"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

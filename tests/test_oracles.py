@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barsmith.plans import features, files, ingest, panel, supplier, training
+from barsmith.plans import features, files, ingest, panel, reports, supplier, training
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     (files.parse_bar_timestamps_job, files.PARSE_BAR_TIMESTAMPS_SQL),
     (supplier.supplier_bar_panel_job, supplier.SUPPLIER_BAR_PANEL_SQL),
     (supplier.supplier_technical_features_job, supplier.SUPPLIER_TECHNICAL_FEATURES_SQL),
+    (reports.quarantine_bad_bars_job, reports.QUARANTINE_BAD_BARS_SQL),
+    (reports.ticker_risk_report_job, reports.TICKER_RISK_REPORT_SQL),
+    (reports.feature_drift_report_job, reports.FEATURE_DRIFT_REPORT_SQL),
 ]
 
 
