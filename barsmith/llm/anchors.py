@@ -12,6 +12,10 @@ BLOCK = 1 << 19
 
 _PLACE_BITS = 20
 
+#: A number for each byte value, the same in every process.
+BYTE_HASHES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def join_hashes(left: np.ndarray, right: np.ndarray, salt: int) -> np.ndarray:
     """Hash of two neighbouring strings, from theirs."""
@@ -21,23 +25,31 @@ def join_hashes(left: np.ndarray, right: np.ndarray, salt: int) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def string_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the strings of ``GRAM`` and of ``length`` bytes that start at each byte."""
-    step, size = data.astype(np.uint64) + np.uint64(1), 1
-    whole, done, gram = None, 0, None
-    while size <= length:
-        if length & size:
-            # the remaining length is put together from powers of two
-            whole = step if whole is None else join_hashes(whole[: len(step) - done], step[done:], size)
-            done += size
-        if size == GRAM:
-            gram = step
-        step = join_hashes(step[:-size], step[size:], size)
-        size *= 2
-    return gram, whole
+def _append(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A quicker ``join_hashes`` for hashes that are already spread over all 64 bits."""
+    out = left * _MULTIPLIER
+    out += right
+    out ^= out >> np.uint64(32)
+    return out
+
+
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of the strings of ``GRAM`` bytes that start at each byte, put together from halves."""
+    hashes, size = BYTE_HASHES[data], 1
+    while size < GRAM:
+        hashes, size = _append(hashes[:-size], hashes[size:]), size * 2
+    return hashes
+
+
+def string_hashes(grams: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at some places, from the grams that cover them."""
+    out = grams[at]
+    for begin in [*range(GRAM, length - GRAM, GRAM), length - GRAM]:
+        out = _append(out, grams[at + begin])
+    return out
 
 
-def anchored_runs(text: bytes, length: int = 100) -> dict[str, np.ndarray]:
+def anchored_runs(text: bytes, length: int = 100, ends: bool = True) -> dict[str, np.ndarray]:
     """Group the strings of ``length`` bytes in a text by anchor.
 
     A string's anchor is the place of the smallest hash among its GRAM-byte strings,
@@ -45,13 +57,14 @@ def anchored_runs(text: bytes, length: int = 100) -> dict[str, np.ndarray]:
     their anchors at the same distance. Strings that follow each other and share an
     ``anchor`` form a run from ``first`` to ``last``; ``gram`` is the hash at the anchor, and
     ``head`` and ``tail`` the hashes of the run's first and last string, which together
-    cover it.
+    cover it; they are left out without ``ends``.
     """
+    names = ["gram", "first", "last", "anchor", *(["head", "tail"] if ends else [])]
     parts = []
     data = np.frombuffer(text, np.uint8)
     for at in range(0, max(len(data) - length + 1, 0), BLOCK):
         block = data[at : at + BLOCK + length - 1]
-        gram, whole = string_hashes(block, length)
+        gram = gram_hashes(block)
         place = np.uint64((1 << _PLACE_BITS) - 1)
         key = (gram & ~place) | (place - np.arange(len(gram), dtype=np.uint64))
         # the smallest of the length - GRAM + 1 keys within each string
@@ -64,7 +77,10 @@ def anchored_runs(text: bytes, length: int = 100) -> dict[str, np.ndarray]:
         anchor = (place - (low & place)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         last = np.append(first[1:], len(anchor)) - 1
-        parts.append((gram[anchor[first]], whole[first], whole[last], first + at, last + at, anchor[first] + at))
+        part = [gram[anchor[first]], first + at, last + at, anchor[first] + at]
+        if ends:
+            part += np.split(string_hashes(gram, np.concatenate([first, last]), length), 2)
+        parts.append(part)
     if not parts:
-        parts = [(np.zeros(0, np.uint64),) * 3 + (np.zeros(0, np.int64),) * 3]
-    return dict(zip(("gram", "head", "tail", "first", "last", "anchor"), map(np.concatenate, zip(*parts))))
+        parts = [[np.zeros(0, np.int64 if n in ("first", "last", "anchor") else np.uint64) for n in names]]
+    return dict(zip(names, map(np.concatenate, zip(*parts))))

@@ -137,38 +137,42 @@ def repeated_spans(docs: DataFrame, length: int = 100, filter_slots: int = FILTE
     spark = docs.sparkSession
     share_package(spark)
 
-    def runs(pick, schema: str) -> DataFrame:
+    def runs(pick, schema: str, ends: bool = False) -> DataFrame:
+        """What ``pick`` makes of the runs of many texts at once; ``row`` tells which text a run is from."""
+
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, batch.num_rows, 200):
-                    rows = batch.slice(at, 200)
-                    parts = []
-                    for doc, key, text in zip(*(c.to_pylist() for c in rows.columns)):
-                        data = text.encode()
-                        if len(data) >= length:
-                            parts.append(pick(doc, key, data, anchored_runs(data, length)))
-                    if parts:
-                        yield pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if sum(map(len, parts)) else parts[0]
+                    doc, key, texts = batch.slice(at, 200).columns
+                    texts = [t.encode() for t in texts.to_pylist()]
+                    found = [anchored_runs(t, length, ends) for t in texts]
+                    r = {name: np.concatenate([f[name] for f in found]) for name in found[0]}
+                    row = np.repeat(np.arange(len(texts)), [len(f["gram"]) for f in found])
+                    yield pick(r | {"row": row, "doc": doc.to_numpy()[row], "text_key": key.to_numpy()[row]}, texts)
 
         return docs.select(*PLACE, "text").mapInArrow(read, schema)
 
-    signed = lambda h: pa.array(h.view(np.int64))
-    grams = runs(lambda doc, key, data, r: pa.record_batch([signed(r["gram"])], ["key"]), "key long")
+    def signed(hashes: np.ndarray) -> pa.Array:
+        return pa.array(hashes.view(np.int64))
+
+    def only(r: dict[str, np.ndarray], keep: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: values[keep] for name, values in r.items()}
+
+    grams = runs(lambda r, texts: pa.record_batch([signed(r["gram"])], ["key"]), "key long")
     repeated = spark.sparkContext.broadcast(_filter(grams.groupBy("key").count().filter("count > 1"), filter_slots))
 
-    def surviving(doc: int, key: int, data: bytes, r: dict[str, np.ndarray]) -> pa.RecordBatch:
-        r = {k: v[keep] for keep in [_passes(repeated.value, r["gram"], filter_slots)] for k, v in r.items()}
-        n = len(r["gram"])
+    def surviving(r: dict[str, np.ndarray], texts: list[bytes]) -> pa.RecordBatch:
+        r = only(r, _passes(repeated.value, r["gram"], filter_slots))
         width = (r["last"] - r["first"]).astype(np.uint64)
         return pa.record_batch(
             [
-                pa.array(np.full(n, doc)), pa.array(np.full(n, key)), pa.array(r["first"].astype(np.int32)),
-                pa.array(r["last"].astype(np.int32)), signed(r["gram"]), signed(r["head"]), signed(join_hashes(r["tail"], width, 7)),
+                pa.array(r["doc"]), pa.array(r["text_key"]), pa.array(r["first"].astype(np.int32)), pa.array(r["last"].astype(np.int32)),
+                signed(r["gram"]), signed(r["head"]), signed(join_hashes(r["tail"], width, 7)),
             ],
             ["doc", "text_key", "first", "last", "gram", "head", "tail"],
         )
 
-    found = runs(surviving, "doc long, text_key long, first int, last int, gram long, head long, tail long")
+    found = runs(surviving, "doc long, text_key long, first int, last int, gram long, head long, tail long", ends=True)
     found = store(found, "repeated_runs")
     start = F.struct(*PLACE, "first")
     kinds = found.groupBy("head", "tail").agg(F.min(start).alias("earliest"), F.first("gram").alias("gram"), F.count(F.lit(1)).alias("n"))
@@ -191,16 +195,15 @@ def repeated_spans(docs: DataFrame, length: int = 100, filter_slots: int = FILTE
     earliest = kinds.select("earliest.doc", "earliest.text_key", "earliest.first").mapInArrow(starts, "key long")
     firsts = spark.sparkContext.broadcast(_filter(earliest, filter_slots))
 
-    def unsettled(doc: int, key: int, data: bytes, r: dict[str, np.ndarray]) -> pa.RecordBatch:
-        keep = _passes(open_grams.value, r["gram"], filter_slots)
-        at = r["first"]
-        keep &= _passes(firsts.value, _start_hash(np.full(len(at), doc), np.full(len(at), key), at), filter_slots)
-        first, last, anchor = (r[k][keep] for k in ("first", "last", "anchor"))
+    def unsettled(r: dict[str, np.ndarray], texts: list[bytes]) -> pa.RecordBatch:
+        r = only(r, _passes(open_grams.value, r["gram"], filter_slots))
+        r = only(r, _passes(firsts.value, _start_hash(r["doc"], r["text_key"], r["first"]), filter_slots))
+        places = list(zip(*(r[name].tolist() for name in ("row", "first", "anchor", "last"))))
         return pa.record_batch(
             [
-                pa.array([data[a : e + length] for a, e in zip(anchor.tolist(), last.tolist())], pa.binary()),
-                pa.array([data[b:a] for b, a in zip(first.tolist(), anchor.tolist())], pa.binary()),
-                pa.array(np.full(len(first), doc)), pa.array(np.full(len(first), key)), pa.array(anchor),
+                pa.array([texts[row][anchor : last + length] for row, _, anchor, last in places], pa.binary()),
+                pa.array([texts[row][first:anchor] for row, first, anchor, _ in places], pa.binary()),
+                pa.array(r["doc"]), pa.array(r["text_key"]), pa.array(r["anchor"]),
             ],
             ["suffix", "before", "doc", "text_key", "anchor"],
         )
