@@ -25,6 +25,12 @@ def latest_bar_per_key(bars: DataFrame) -> DataFrame:
     )
 
 
+def latest_bar_per_day(bars: DataFrame) -> DataFrame:
+    """One row per ticker and calendar day: the day's last bar of the latest response that gave one."""
+    latest = F.max(F.struct("requested_at", "response_id", "date", *OHLCV)).alias("_b")
+    return bars.groupBy("ticker", F.to_date("date").alias("_day")).agg(latest).select("ticker", "_b.*")
+
+
 def merge_bar_history(history: DataFrame, new_bars: DataFrame) -> DataFrame:
     """Upsert decoded bars into a bar history; an older response never replaces a newer bar."""
     return latest_bar_per_key(history.select(*BAR_HISTORY_COLUMNS).unionByName(new_bars.select(*BAR_HISTORY_COLUMNS)))

@@ -18,7 +18,7 @@ from barsmith.models import ensemble as ens
 from barsmith.operators import clean, narrow, splits
 from barsmith.operators.features import technical_features
 from barsmith.operators.profile import feature_columns_of
-from barsmith.schemas import FEATURE_COLUMNS, NON_FEATURE_COLUMNS
+from barsmith.schemas import NON_FEATURE_COLUMNS
 from barsmith.sinks import files
 from barsmith.sources.tables import job_dir, read_table
 
@@ -129,11 +129,6 @@ def ensure_trained(spark: SparkSession, bars: DataFrame, model_dir: str) -> str:
     return model_dir
 
 
-def scoring_rows(table: DataFrame) -> DataFrame:
-    """Feature-table rows whose features are all present; the label may be NULL."""
-    return table.na.drop(how="any", subset=FEATURE_COLUMNS)
-
-
 def score_saved(spark: SparkSession, model_dir: str, out_path: str | None = None) -> DataFrame:
     """Score the stored feature table with the saved ensemble, taking features by the manifest."""
     manifest, models = ens.load_ensemble(spark, f"{model_dir}/ensemble")
@@ -162,10 +157,15 @@ def _trained(spark: SparkSession, data_dir: str) -> str:
     return ensure_trained(spark, _bars(spark, data_dir), _model_dir(spark, data_dir))
 
 
+def trained_on_history(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the ensemble trained on ``training_panel``."""
+    bars = read_table(spark, data_dir, "training_panel")
+    return ensure_trained(spark, bars, _model_dir(spark, data_dir, "training_panel"))
+
+
 def train_fold_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold x profile member over several years of bars, scored on the validation dates."""
-    bars = read_table(spark, data_dir, "training_panel")
-    return spark.read.parquet(f"{ensure_trained(spark, bars, _model_dir(spark, data_dir, 'training_panel'))}/report")
+    return spark.read.parquet(f"{trained_on_history(spark, data_dir)}/report")
 
 
 def early_stopping_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
