@@ -16,6 +16,12 @@ from barsmith.schemas import OHLCV
 # Columns of a merged bar table, keyed by (ticker, date).
 BAR_HISTORY_COLUMNS = ["ticker", "date", *OHLCV, "response_id", "requested_at"]
 
+# The same as stored, by month.
+BAR_HISTORY_SCHEMA = (
+    "ticker string, date timestamp_ntz, open double, high double, low double, close double, volume double, "
+    "response_id bigint, requested_at timestamp, month int"
+)
+
 
 def latest_bar_per_key(bars: DataFrame) -> DataFrame:
     """One row per (ticker, date): the bar of the latest response that gave one."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import utc_day
@@ -10,7 +10,7 @@ from barsmith.operators import clean, merge
 from barsmith.schemas import BAR_COLUMNS, BAR_SCHEMA, OHLCV
 from barsmith.sinks import files
 from barsmith.sources import quotes
-from barsmith.sources.tables import job_dir, read_table
+from barsmith.sources.tables import job_dir, new_work_dir, read_table, store
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,20 +212,40 @@ def ingest_and_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_history_at_cutoff(spark: SparkSession, responses: DataFrame, cutoff, history_dir: str) -> DataFrame:
-    """Build the bar history from rows landed before ``cutoff``, then merge the rest in.
+def _month() -> Column:
+    return (F.year("date") * 100 + F.month("date")).alias("month")
 
-    Each version of the history is written to its own folder, so a merge never
-    overwrites the table it reads; rerunning a merge gives the same version.
+
+def _write_history(bars: DataFrame, history_dir: str, mode: str) -> None:
+    by_month = bars.hint("rebalance", F.col("month")).write.partitionBy("month")
+    by_month.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(history_dir)
+
+
+def start_history(bars: DataFrame, history_dir: str) -> None:
+    """Write a new bar history, partitioned by month, from decoded bars."""
+    _write_history(merge.latest_bar_per_key(bars).select("*", _month()), history_dir, "errorifexists")
+
+
+def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The bar history: one bar per ticker and date, and the ``month`` it is stored under."""
+    return spark.read.schema(merge.BAR_HISTORY_SCHEMA).parquet(history_dir)
+
+
+def merge_into_history(spark: SparkSession, bars: DataFrame, history_dir: str) -> DataFrame:
+    """Merge newly decoded bars into the history; returns the tickers whose bars changed.
+
+    Only months that the new bars touch are read and rewritten. They are staged first,
+    so the history is never read and overwritten by one job, and merging the same bars
+    again changes nothing.
     """
-    first = responses.filter(F.col("landed_at") < cutoff)
-    later = responses.filter(F.col("landed_at") >= cutoff)
-    v1 = f"{history_dir}/v1"
-    merge.latest_bar_per_key(quotes.decode_payloads(first, dedupe=False)).write.mode("overwrite").parquet(v1)
-    history = spark.read.parquet(v1)
-    v2 = f"{history_dir}/v2"
-    merge.merge_bar_history(history, quotes.decode_payloads(later, dedupe=False)).write.mode("overwrite").parquet(v2)
-    return spark.read.parquet(v2).select(*merge.BAR_HISTORY_COLUMNS)
+    landed = store(merge.latest_bar_per_key(bars).select("*", _month()), "landed_bars")
+    # as many months as the history is long
+    months = [r.month for r in landed.select("month").distinct().collect()]
+    current = read_history(spark, history_dir).filter(F.col("month").isin(months))
+    merged = store(merge.merge_bar_history(current, landed).select("*", _month()), "merged_months")
+    changed = store(merge.changed_tickers(current, merged), "changed_tickers")
+    _write_history(merged, history_dir, "overwrite")
+    return changed
 
 
 def landing_midpoint(responses: DataFrame):
@@ -238,12 +258,13 @@ def landing_midpoint(responses: DataFrame):
 
 def merge_bar_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch upsert of newly landed responses into the bar history, latest response wins."""
-    responses = _responses(spark, data_dir)
-    return merge_history_at_cutoff(
-        spark, responses, landing_midpoint(responses), job_dir(spark, "bar_history", data_dir)
-    )
-
-
+    responses, history_dir = _responses(spark, data_dir), new_work_dir(spark, "bar_history")
+    cutoff = landing_midpoint(responses)
+    start_history(quotes.decode_payloads(responses.filter(F.col("landed_at") < cutoff), dedupe=False), history_dir)
+    # responses without a landing time count as new
+    later = responses.filter(F.coalesce(F.col("landed_at") >= cutoff, F.lit(True)))
+    merge_into_history(spark, quotes.decode_payloads(later, dedupe=False), history_dir)
+    return read_history(spark, history_dir).drop("month")
 
 
 # Outcome of every distinct response, in SQL over the landed table: the same

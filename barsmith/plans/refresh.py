@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.features import technical_features
-from barsmith.operators.merge import changed_tickers, latest_bar_per_key
-from barsmith.plans.ingest import landing_midpoint, merge_history_at_cutoff
+from barsmith.plans.ingest import landing_midpoint, merge_into_history, read_history, start_history
 from barsmith.schemas import FEATURE_TABLE_COLUMNS
 from barsmith.sources import quotes
-from barsmith.sources.tables import job_dir, read_table
+from barsmith.sources.tables import new_work_dir, read_table, store
 
 N_BUCKETS = 64
 
@@ -30,48 +29,43 @@ def _features(history: DataFrame) -> DataFrame:
     return technical_features(bars, select_one_per_key=False)
 
 
-def build_store(history: DataFrame, store: str) -> None:
+def build_store(history: DataFrame, path: str) -> None:
     """Write the whole feature store from a bar history (one bar per key)."""
     _features(history).withColumn("ticker_bucket", _bucket()).write.mode("overwrite").partitionBy(
         "ticker_bucket"
-    ).parquet(store)
+    ).parquet(path)
 
 
-def refresh_store(spark: SparkSession, before: DataFrame, after: DataFrame, store: str, staging: str) -> int:
-    """Recompute only the tickers whose bars changed between two history versions.
+def refresh_store(spark: SparkSession, changed: DataFrame, history: DataFrame, path: str) -> int:
+    """Recompute the features of the ``changed`` tickers from the merged history.
 
-    Returns the number of changed tickers. The kept rows of the touched buckets
-    are staged first, so the store is never read and overwritten by one job.
+    Returns the number of changed tickers. The rewritten buckets are staged first, so
+    the store is never read and overwritten by one job.
     """
-    changed = changed_tickers(before, after).withColumn("ticker_bucket", _bucket()).persist()
+    changed = store(changed.select(F.col("ticker").alias("_changed"), _bucket().alias("_bucket")), "changed_tickers")
     n = changed.count()
     if n == 0:
-        changed.unpersist()
         return 0
-    buckets = changed.select("ticker_bucket").distinct()
-    current = spark.read.parquet(store)
-    kept = current.join(buckets, "ticker_bucket", "left_semi").join(changed.select("ticker"), "ticker", "left_anti")
-    kept.write.mode("overwrite").parquet(staging)
-    fresh = _features(after.join(changed.select("ticker"), "ticker", "left_semi")).withColumn(
-        "ticker_bucket", _bucket()
-    )
-    rewritten = spark.read.parquet(staging).select(*FEATURE_TABLE_COLUMNS, "ticker_bucket").unionByName(fresh)
-    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ticker_bucket").parquet(
-        store
-    )
-    changed.unpersist()
+    # at most N_BUCKETS values
+    touched = [r[0] for r in changed.select("_bucket").distinct().collect()]
+    is_changed = F.col("ticker").eqNullSafe(F.col("_changed"))
+    current = spark.read.parquet(path).filter(F.col("ticker_bucket").isin(touched))
+    kept = current.join(changed, is_changed, "left_anti").select(*FEATURE_TABLE_COLUMNS, "ticker_bucket")
+    fresh = _features(history.join(changed, is_changed, "left_semi")).withColumn("ticker_bucket", _bucket())
+    rewritten = store(kept.unionByName(fresh), "refreshed_features")
+    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ticker_bucket").parquet(path)
     return n
 
 
 def incremental_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store from the history before a landing cutoff, merge the rest, refresh changed tickers."""
     responses = read_table(spark, data_dir, "quote_responses")
-    out = job_dir(spark, "incremental_refresh", data_dir)
+    out = new_work_dir(spark, "incremental_refresh")
     cutoff = landing_midpoint(responses)
-    before = latest_bar_per_key(quotes.decode_payloads(responses.filter(F.col("landed_at") < cutoff), dedupe=False))
-    before.write.mode("overwrite").parquet(f"{out}/history_before")
-    before = spark.read.parquet(f"{out}/history_before")
-    build_store(before, f"{out}/store")
-    after = merge_history_at_cutoff(spark, responses, cutoff, f"{out}/history")
-    refresh_store(spark, before, after, f"{out}/store", f"{out}/staging")
+    first = responses.filter(F.col("landed_at") < cutoff)
+    later = responses.filter(F.coalesce(F.col("landed_at") >= cutoff, F.lit(True)))
+    start_history(quotes.decode_payloads(first, dedupe=False), f"{out}/history")
+    build_store(read_history(spark, f"{out}/history"), f"{out}/store")
+    changed = merge_into_history(spark, quotes.decode_payloads(later, dedupe=False), f"{out}/history")
+    refresh_store(spark, changed, read_history(spark, f"{out}/history"), f"{out}/store")
     return spark.read.parquet(f"{out}/store").select(*FEATURE_TABLE_COLUMNS)

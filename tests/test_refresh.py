@@ -5,6 +5,8 @@ import os
 from datetime import datetime, timedelta
 
 from barsmith.operators.features import technical_features
+from barsmith.operators.merge import changed_tickers
+from barsmith.plans.ingest import merge_into_history, read_history, start_history
 from barsmith.plans.refresh import build_store, refresh_store
 from barsmith.schemas import FEATURE_TABLE_COLUMNS
 from tests.compare import assert_same_rows, spark_frame
@@ -42,7 +44,7 @@ def test_refresh_touches_only_changed_buckets(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     build_store(before, store)
     files_before = bucket_files(store)
-    changed = refresh_store(spark, before, after, store, os.path.join(scratch_dir, "staging"))
+    changed = refresh_store(spark, changed_tickers(before, after), after, store)
     assert changed == 1
     files_after = bucket_files(store)
     differing = [b for b in files_before if files_before[b] != files_after.get(b)]
@@ -50,4 +52,24 @@ def test_refresh_touches_only_changed_buckets(spark, scratch_dir):
     got = spark.read.parquet(store).select(*FEATURE_TABLE_COLUMNS)
     full = technical_features(after.select("date", "open", "high", "low", "close", "volume", "ticker"))
     assert_same_rows(got, spark_frame(full), rel=1e-12)
-    assert refresh_store(spark, after, after, store, os.path.join(scratch_dir, "staging2")) == 0
+    assert refresh_store(spark, changed_tickers(after, after), after, store) == 0
+
+
+def test_merge_rewrites_only_touched_months(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    start_history(history(spark, ["A", "B"], 80), path)
+    month_files = lambda: {m: sorted(os.listdir(os.path.join(path, m))) for m in os.listdir(path) if m.startswith("month=")}
+    before = month_files()
+    assert len(before) == 3
+    newer = datetime(2023, 6, 2)
+    landed = [
+        ("A", datetime(2023, 2, 1, 10), 1.0, 1.0, 1.0, 1.0, 1.0, 2, newer),
+        ("B", datetime(2023, 2, 1, 10), 9.0, 9.0, 9.0, 9.0, 9.0, 0, datetime(2023, 5, 1)),  # an older response
+    ]
+    landed = spark.createDataFrame(landed, SCHEMA)
+    assert [r.ticker for r in merge_into_history(spark, landed, path).collect()] == ["A"]
+    after = month_files()
+    assert [m for m in sorted(before) if before[m] != after[m]] == ["month=202302"]
+    bars = sorted(read_history(spark, path).collect())
+    assert len(bars) == 160 and [r.ticker for r in bars if r.response_id != 1] == ["A"]
+    assert merge_into_history(spark, landed, path).isEmpty() and sorted(read_history(spark, path).collect()) == bars
