@@ -20,16 +20,16 @@ def text_tokens(text: Column) -> Column:
 
 
 def mixture_exponent(
-    totals: DataFrame, budget_share: float, max_repeats: float | None = None, target_entropy: float | None = None
+    totals: DataFrame, budget_share: float | None, max_repeats: float | None = None, target_entropy: float | None = None
 ) -> float:
     """The exponent a in [0, 1] for which weights proportional to share**a meet the target.
 
     ``totals`` has one row per source with its ``share`` of all tokens. With
     ``target_entropy`` (nats) the mixture's entropy is brought to that value; with
     ``max_repeats`` the flattest mixture is taken that reads no source more often than
-    that for a budget of ``budget_share`` times all tokens. Both grow or fall steadily
-    with a, so bisection finds it; where the target is out of reach, the nearer end of
-    the range is returned.
+    that for a budget of ``budget_share`` times all tokens, or with None for the budget
+    that reads the largest source once. Both grow or fall steadily with a, so bisection
+    finds it; where the target is out of reach, the nearer end of the range is returned.
     """
     if (max_repeats is None) == (target_entropy is None):
         raise ValueError("name either max_repeats or target_entropy")
@@ -38,16 +38,17 @@ def mixture_exponent(
         n = 1 << STEPS_PER_PASS
         points = [low + (high - low) * i / n for i in range(n + 1)]
         sums = totals.agg(
-            F.min("share"), *[f for a in points for f in (F.sum(F.pow("share", F.lit(a))), F.sum(F.pow("share", F.lit(a)) * F.log("share")))]
+            F.min("share"), F.max("share"), *[f for a in points for f in (F.sum(F.pow("share", F.lit(a))), F.sum(F.pow("share", F.lit(a)) * F.log("share")))]
         ).first()
         if sums[0] is None:
             return 1.0
 
         def too_flat(i: int) -> bool:
-            a, z, zl = points[i], sums[1 + 2 * i], sums[2 + 2 * i]
+            a, z, zl = points[i], sums[2 + 2 * i], sums[3 + 2 * i]
             if target_entropy is not None:
                 return math.log(z) - a * zl / z > target_entropy
-            return budget_share * sums[0] ** (a - 1) / z > max_repeats
+            budget = z * sums[1] ** (1 - a) if budget_share is None else budget_share
+            return budget * sums[0] ** (a - 1) / z > max_repeats
 
         if not too_flat(0):
             return low
@@ -71,7 +72,7 @@ def _block(order: Column, blocks: Column) -> Column:
 
 def mix_sources(
     docs: DataFrame,
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     max_repeats: float | None = 4.0,
     target_entropy: float | None = None,
     block_tokens: int = 1 << 20,
@@ -80,7 +81,9 @@ def mix_sources(
     """Repeat and thin out the documents of each source until the sources have their target weights.
 
     A source with share p of the tokens gets a weight proportional to p**a (see
-    ``mixture_exponent``) of a budget of ``budget_share`` times all tokens. Its
+    ``mixture_exponent``) of a budget of ``budget_share`` times all tokens. With None
+    the budget is such that the largest source is read exactly once and smaller ones at
+    least once, so that every document is in the result. A source's
     documents are read in epochs, each a permutation of its own in blocks of about
     ``block_tokens``; the last epoch stops where the source's budget is used up.
 
@@ -96,7 +99,10 @@ def mix_sources(
     all_tokens = totals.agg(F.sum("total")).first()[0] or 0
     totals = totals.withColumn("share", F.col("total") / F.lit(max(all_tokens, 1)))
     a = mixture_exponent(totals, budget_share, max_repeats, target_entropy)
-    norm = totals.agg(F.sum(F.pow("share", F.lit(a)))).first()[0] or 1.0
+    norm, largest = totals.agg(F.sum(F.pow("share", F.lit(a))), F.max("share")).first()
+    norm, largest = norm or 1.0, largest or 1.0
+    if budget_share is None:
+        budget_share = norm * largest ** (1 - a)
 
     repeats = F.lit(budget_share) * F.pow("share", F.lit(a)) / F.lit(norm) / F.col("share")
     # a repeat within a millionth of a whole number is that number

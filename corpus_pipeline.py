@@ -39,8 +39,12 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out the largest sources to nine tenths of all tokens; no document is repeated."""
-    return mix_sources(docs, budget_share=0.9, max_repeats=1.0).select(docs.columns)
+    """Repeat the documents of smaller sources, up to four times, towards the size of the largest; none is dropped.
+
+    The readings are shuffled, so that those of one document lie apart and the sources are mixed throughout.
+    """
+    mixed = mix_sources(docs, budget_share=None, max_repeats=4.0)
+    return mixed.repartition("mix_order", "text").sortWithinPartitions("mix_order").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from barsmith.llm.packing import choose_cuts, pack_documents
 from barsmith.llm.quality import fit_quality_scorer, score_quality
 from barsmith.llm.simhash import fingerprint, near_duplicates
 from barsmith.llm.toxicity import fit_span_tagger, score_toxicity
+from corpus_pipeline import balance_sources
 
 # "length", "key" and "_bits" clash with names that operators use themselves
 DOCS = "doc_id long, text string, source string, length int, key string, _bits string"
@@ -145,6 +147,16 @@ def test_mixing_limits_repeats_and_keeps_the_budget(spark):
     assert repeats == {"small": 3, "big": 1}
 
 
+def test_balancing_sources_keeps_every_document(spark):
+    sources = ["big"] * 60 + ["half"] * 30 + ["small"] * 5
+    rows = [(i, f"{i:04} " * 20, s) for i, s in enumerate(sources)]
+    for some in (rows, rows[:60]):  # with one source alone there is nothing to balance
+        balanced = balance_sources(spark, spark.createDataFrame(some, "doc_id long, text string, source string"), "")
+        readings = Counter(r.doc_id for r in balanced.collect())
+        assert set(readings) == {i for i, _, _ in some}
+        assert all(readings[i] in {"big": (1,), "half": (1, 2), "small": (4,)}[s] for i, _, s in some)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((300, 16)).astype(np.float32)
