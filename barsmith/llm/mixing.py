@@ -85,13 +85,16 @@ def mix_sources(
     the budget is such that the largest source is read exactly once and smaller ones at
     least once, so that every document is in the result. A source's
     documents are read in epochs, each a permutation of its own in blocks of about
-    ``block_tokens``; the last epoch stops where the source's budget is used up.
+    ``block_tokens``; the last epoch stops where the source's budget is used up. The
+    document that would exceed the budget is passed over, and so are later ones of its
+    block that are longer than what is left. A source whose budget is too small for its
+    documents still has one reading, so no source disappears.
 
     Returns the columns of ``docs`` (doc_id, text and source are needed), one row per
     scheduled reading, with ``mix_epoch`` (from 0), ``mix_block`` and ``mix_order``;
     reading by epoch, block and order gives the permutation, and existing columns of
     these names are replaced. A null source is a source of its own and a null text has
-    one token. Rows equal in doc_id and source share their place and are taken together.
+    one token. Rows equal in doc_id, source and length share their place and are taken together.
     """
     tokens = text_tokens(F.col("text"))
     sizes = docs.select("doc_id", "source", tokens.alias("tokens"))
@@ -105,8 +108,9 @@ def mix_sources(
         budget_share = norm * largest ** (1 - a)
 
     repeats = F.lit(budget_share) * F.pow("share", F.lit(a)) / F.lit(norm) / F.col("share")
-    # a repeat within a millionth of a whole number is that number
-    repeats = F.when(F.abs(repeats - F.round(repeats)) < 1e-6, F.round(repeats)).otherwise(repeats)
+    # a repeat within a millionth of a whole number is that number, but never none
+    whole = F.round(repeats)
+    repeats = F.when((whole > 0) & (F.abs(repeats - whole) < 1e-6), whole).otherwise(repeats)
     plan = totals.select(
         F.col("source").alias("_source"),
         F.floor(repeats).cast("int").alias("_epoch"),
@@ -128,20 +132,32 @@ def mix_sources(
         .filter("before < rest and before + in_block >= rest")
         .select(F.col("_source").alias("s"), F.col("block").alias("b"), "before")
     )
-    within = Window.partitionBy("_source", "block").orderBy("place")
+    whole_block = Window.partitionBy("_source", "block")
+    within = whole_block.orderBy("place")
+    fits = F.col("used") <= F.col("rest")
+    filler = ~fits & (F.col("tokens") <= F.col("left"))
     ends = (
         placed.join(last, F.col("_source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
         .withColumn("used", F.col("before") + F.sum("tokens").over(within))
-        .groupBy(F.col("_source").alias("s"), "b")
-        .agg(F.max(F.when(F.col("used") <= F.col("rest"), F.col("place"))).alias("last_place"))
+        .withColumn("left", F.col("rest") - F.coalesce(F.max(F.when(fits, F.col("used"))).over(whole_block), F.col("before")))
+        .withColumn("filled", F.sum(F.when(filler, F.col("tokens"))).over(within))
+        .groupBy(F.col("_source").alias("s"), "b", "before", "left")
+        .agg(
+            F.max(F.when(fits, F.col("place"))).alias("last_place"),
+            F.max(F.when(filler & (F.col("filled") <= F.col("left")), F.col("place"))).alias("fill_place"),
+            F.min("place").alias("first_place"),
+        )
     )
+    nothing_fits = (F.col("_epoch") == 0) & (F.col("before") == 0) & F.col("fill_place").isNull()
     plan = store(
         plan.join(ends, F.col("_source").eqNullSafe(F.col("s")), "left").select(
             "_source",
             F.col("_epoch").alias("_last_epoch"),
             F.col("blocks").alias("_blocks"),
             F.col("b").alias("_end_block"),
-            F.col("last_place").alias("_end_place"),
+            F.coalesce("last_place", F.when(nothing_fits, F.col("first_place"))).alias("_end_place"),
+            F.col("fill_place").alias("_fill_place"),
+            F.col("left").alias("_left"),
         ),
         "mixing_plan",
     )
@@ -154,6 +170,10 @@ def mix_sources(
         .withColumn("mix_order", _order(seed))
         .withColumn("mix_block", _block(F.col("mix_order"), F.col("_blocks")))
     )
-    within_rest = (F.col("mix_block") < F.col("_end_block")) | (F.col("mix_order") <= F.col("_end_place"))
+    within_rest = (
+        (F.col("mix_block") < F.col("_end_block"))
+        | (F.col("mix_order") <= F.col("_end_place"))
+        | ((F.col("mix_order") <= F.col("_fill_place")) & (tokens <= F.col("_left")))
+    )
     chosen = readings.filter((F.col("_epoch") < F.col("_last_epoch")) | F.coalesce(within_rest, F.lit(False)))
     return chosen.select(*kept, F.col("_epoch").alias("mix_epoch"), "mix_block", "mix_order")

@@ -147,6 +147,21 @@ def test_mixing_limits_repeats_and_keeps_the_budget(spark):
     assert repeats == {"small": 3, "big": 1}
 
 
+def test_mixing_keeps_every_source(spark):
+    schema = "doc_id long, text string, source string"
+    lone = spark.createDataFrame([(i, "word " * 20, f"site {i}") for i in range(30)], schema)
+    assert mix_sources(lone, budget_share=0.9, max_repeats=1.0).count() == 30
+
+
+def test_mixing_passes_over_a_document_beyond_the_budget(spark):
+    # each source has one long document, somewhere in its permutation
+    rows = [(i, "word" * (1000 if i % 20 == i // 20 else 1), f"site {i // 20}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(docs, budget_share=10.5 / 1019, max_repeats=1.0).collect()
+    assert Counter(r.source for r in mixed) == {f"site {i}": 10 for i in range(20)}
+    assert {r.text for r in mixed} == {"word"}
+
+
 def test_balancing_sources_keeps_every_document(spark):
     sources = ["big"] * 60 + ["half"] * 30 + ["small"] * 5
     rows = [(i, f"{i:04} " * 20, s) for i, s in enumerate(sources)]
