@@ -14,7 +14,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Opening sentences of common public license notices, with their labels.
+#: Opening sentences of common public license notices, and the usual short ways to name a license, with their labels.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
@@ -25,8 +25,45 @@ NOTICES = {
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation": "gpl",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-    "Released under the MIT License": "mit",
-    "Licensed under the Apache License, Version 2.0": "apache-2.0",
+    "MIT License": "mit",
+    "MIT licensed": "mit",
+    "licensed under MIT": "mit",
+    "released under MIT": "mit",
+    "SPDX License Identifier MIT": "mit",
+    "Apache License 2": "apache-2.0",
+    "Apache License v2": "apache-2.0",
+    "Apache License v2.0": "apache-2.0",
+    "Apache License Version 2": "apache-2.0",
+    "Apache Software License 2": "apache-2.0",
+    "Apache Software License Version 2": "apache-2.0",
+    "Apache 2 License": "apache-2.0",
+    "Apache 2.0 License": "apache-2.0",
+    "Apache 2.0 licensed": "apache-2.0",
+    "licensed under Apache 2": "apache-2.0",
+    "SPDX License Identifier Apache 2.0": "apache-2.0",
+    "BSD License": "bsd",
+    "BSD licensed": "bsd",
+    "BSD style license": "bsd",
+    "BSD 2 Clause": "bsd",
+    "BSD 3 Clause": "bsd",
+    "2 Clause BSD": "bsd",
+    "3 Clause BSD": "bsd",
+    "GNU GPL": "gpl",
+    "GPL License": "gpl",
+    "GPL licensed": "gpl",
+    "GPL v2": "gpl",
+    "GPL v3": "gpl",
+    "GPL version": "gpl",
+    "GPL 2.0": "gpl",
+    "GPL 3.0": "gpl",
+    "GPLv2 License": "gpl",
+    "GPLv3 License": "gpl",
+    "under the GPL": "gpl",
+    "under GPLv2": "gpl",
+    "under GPLv3": "gpl",
+    "under the GPLv2": "gpl",
+    "under the GPLv3": "gpl",
+    "Creative Commons Attribution": "cc-by",
 }
 
 #: Everything in a text, lower-cased, that separates words.
@@ -69,7 +106,7 @@ def license_templates(spark: SparkSession, phrases: dict[str, str] = PHRASES, no
     templates = templates.withColumn("words", words_of(F.col("text"))).withColumn(
         "k", F.when(F.col("exact"), F.size("words")).otherwise(F.least(F.size("words"), F.lit(GRAM_WORDS)))
     )
-    sizes = sorted({len(p.split()) for p in phrases} | {GRAM_WORDS})
+    sizes = sorted({len(p.split()) for p in phrases} | set(range(1, GRAM_WORDS + 1)))
     words, at = F.col("words"), F.col("position")
     out = templates.withColumn("n_grams", F.size("words") - F.col("k") + 1)
     out = out.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("n_grams") - 1)))

@@ -137,6 +137,25 @@ def test_licenses(spark, docs, texts):
     assert mit.labels == ["mit"] and mit.phrase_labels == [] and found[0].labels == []
 
 
+def test_licenses_in_other_words(spark):
+    # license lines made up for the test
+    lines = {
+        "Licensed under the MIT License": ["mit"],
+        "The MIT License (MIT)": ["mit"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "Licensed under the Apache License 2.0": ["apache-2.0"],
+        "Apache License, Version 2.0, January 2004": ["apache-2.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Available under the 3-clause BSD license": ["bsd"],
+        "This file is under the GPLv3.": ["gpl"],
+        "Creative Commons Attribution 4.0": ["cc-by"],
+        "Kommen Sie mit, die Apache fliegen": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs, license_templates(spark)).collect()}
+    assert [found[i] for i in range(len(lines))] == list(lines.values())
+
+
 def test_mixing_limits_repeats_and_keeps_the_budget(spark):
     rows = [(i, "word " * (1 + i % 40), "big" if i % 10 else "small") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
