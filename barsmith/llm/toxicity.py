@@ -161,14 +161,22 @@ def telling_features(labelled: DataFrame, min_share: float = 0.9, most: int = 50
     return {r.feature for r in found.orderBy(F.desc("hits"), "feature").limit(most).collect()}
 
 
-def fit_span_tagger(labelled: DataFrame, most_documents: int = 20_000, most_chains: int = 30_000) -> SpanTagger:
+def fit_span_tagger(
+    labelled: DataFrame,
+    most_documents: int = 20_000,
+    most_chains: int = 30_000,
+    most_harmless: int = 3_000,
+    most_toxic: int = 6_000,
+) -> SpanTagger:
     """Learn from documents (text, toxic 0 or 1) which words make them toxic.
 
     Labels mark whole documents. Words are labelled by ``telling_features`` in toxic
     documents and as harmless in all others, and the chain is fitted to them. At most
-    about ``most_documents`` labelled documents, chosen by a hash of their text, and
-    ``most_chains`` chains of them are used; without a label of both kinds the result
-    calls nothing toxic.
+    about ``most_documents`` labelled documents, chosen by a hash of their text, show
+    which words are telling. The chain and the document score are fitted to at most
+    ``most_harmless`` harmless and ``most_toxic`` toxic ones of these, weighted by how
+    many each stands for, and to ``most_chains`` of their chains. Without a label of
+    both kinds the result calls nothing toxic.
     """
     usable = labelled.filter("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
     n = usable.count()
@@ -179,9 +187,11 @@ def fit_span_tagger(labelled: DataFrame, most_documents: int = 20_000, most_chai
     if not telling:
         return model
     sizes = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    part = min(1.0, 3_000 / max(sizes.get(0, 1), 1))
-    some = (F.col("toxic") == 1) | (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(1e6 * part))
-    docs = usable.filter(some).orderBy(F.xxhash64("text", F.lit(2))).limit(6_000).toPandas()
+    harmless, toxic = (
+        usable.filter(F.col("toxic") == label).orderBy(F.xxhash64("text", F.lit(2))).limit(most)
+        for label, most in ((0, most_harmless), (1, most_toxic))
+    )
+    docs = harmless.unionAll(toxic).toPandas()
 
     rng = np.random.default_rng(0)
     chains, tags = [], []
@@ -207,7 +217,7 @@ def fit_span_tagger(labelled: DataFrame, most_documents: int = 20_000, most_chai
     y[places], real[places] = [m for t in tags for m in t], True
     model.fit_chains(ids.reshape(*shape, -1), y.reshape(shape), real.reshape(shape))
 
-    weight = np.where(docs.toxic == 1, 1.0, 1.0 / part)
+    weight = docs.toxic.map(sizes).to_numpy(float) / docs.groupby("toxic").toxic.transform("size").to_numpy()
     model.fit_documents(model.summary(*model.tag(docs.text.tolist(), {})), docs.toxic.to_numpy(float), weight)
     return model
 

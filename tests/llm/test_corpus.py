@@ -18,7 +18,7 @@ from barsmith.llm.neighbours import nearest_neighbours
 from barsmith.llm.packing import choose_cuts, pack_documents
 from barsmith.llm.quality import fit_quality_scorer, score_quality
 from barsmith.llm.simhash import fingerprint, near_duplicates
-from barsmith.llm.toxicity import fit_span_tagger, score_toxicity
+from barsmith.llm.toxicity import SpanTagger, fit_span_tagger, score_toxicity
 from corpus_pipeline import balance_sources
 
 # "length", "key" and "_bits" clash with names that operators use themselves
@@ -224,6 +224,17 @@ def test_quality_and_toxicity_learn(spark):
     assert [text[s.start : s.end][:6] for s in scored[205].spans] == ["zorkel"]
 
 
+def test_toxic_documents_are_bounded_apart_from_harmless_ones(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(SpanTagger, "fit_documents", lambda self, x, y, weight: fitted.append((y, weight)))
+    # a made-up insult in every second text
+    rows = [(f"text {i} " + "zorkel" * (i % 2), i % 2) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    fit_span_tagger(labelled, most_harmless=20, most_toxic=50)
+    y, weight = fitted[0]
+    assert (len(y), y.sum()) == (70, 50) and weight[y == 1].sum() == weight[y == 0].sum() == 100
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none = docs.limit(0)
     for result in (
