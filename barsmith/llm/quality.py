@@ -161,7 +161,7 @@ def fit_quality_scorer(docs: DataFrame, most_rows: int = 10_000) -> tuple[np.nda
 
     The votes of all documents are counted by pattern (at most 3 to the number of
     labellers) and weighed. Each of about ``most_rows`` documents, chosen by a hash of
-    their text, then counts as good and as bad to the degree of its probability in a
+    doc_id and text so that copies and null texts have their share, then counts as good and as bad to the degree of its probability in a
     logistic regression on hashed features.
     """
     voted = vote_patterns(docs)
@@ -181,7 +181,7 @@ def fit_quality_scorer(docs: DataFrame, most_rows: int = 10_000) -> tuple[np.nda
                     [pa.array(x, pa.list_(pa.float64())), pa.array(np.full(len(p), label)), pa.array(weight)], ["x", "label", "weight"]
                 )
 
-    chosen = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * part)) if part < 1 else docs
+    chosen = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(1e6 * part)) if part < 1 else docs
     rows = vote_patterns(chosen).mapInArrow(featurise, "x array<double>, label double, weight double").filter("weight > 0.001")
     # the regression reads its rows many times
     rows = store(rows, "quality_sample").select(array_to_vector("x").alias("features"), "label", "weight")

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from barsmith.llm import suffixes
+from barsmith.llm import quality, suffixes
 from barsmith.llm.chat import conversation_digests, escape, format_conversations, read_conversations, unescape
 from barsmith.llm.exact_dedup import exact_duplicates
 from barsmith.llm.licenses import license_templates, scan_licenses
@@ -19,6 +19,7 @@ from barsmith.llm.packing import choose_cuts, pack_documents
 from barsmith.llm.quality import fit_quality_scorer, score_quality
 from barsmith.llm.simhash import fingerprint, near_duplicates
 from barsmith.llm.toxicity import SpanTagger, fit_span_tagger, score_toxicity
+from barsmith.sources.tables import store
 from corpus_pipeline import balance_sources
 
 # "length", "key" and "_bits" clash with names that operators use themselves
@@ -224,6 +225,14 @@ def test_quality_and_toxicity_learn(spark):
     assert [text[s.start : s.end][:6] for s in scored[205].spans] == ["zorkel"]
 
 
+def test_quality_sample_takes_null_texts_in_proportion(spark, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(quality, "store", lambda rows, job: sampled.append(rows.count()) or store(rows, job))
+    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, concat('word ', id), null) AS text")
+    fit_quality_scorer(docs, most_rows=300)
+    assert 200 <= sampled[0] <= 2 * 400  # one or two rows for each document
+
+
 def test_toxic_documents_are_bounded_apart_from_harmless_ones(spark, monkeypatch):
     fitted = []
     monkeypatch.setattr(SpanTagger, "fit_documents", lambda self, x, y, weight: fitted.append((y, weight)))
