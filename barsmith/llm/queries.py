@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.exact_dedup import exact_duplicates
+from barsmith.llm.infill import infill_examples, restored_text
 from barsmith.llm.licenses import license_templates, scan_licenses
 from barsmith.llm.mixing import mix_sources, text_tokens
 from barsmith.llm.neighbours import nearest_neighbours
@@ -115,3 +116,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 100 bytes and more that stood before."""
     left = remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    made = infill_examples(read_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
