@@ -17,6 +17,7 @@ from barsmith.llm.licenses import license_templates, scan_licenses
 from barsmith.llm.mixing import mix_sources, text_tokens
 from barsmith.llm.neighbours import nearest_neighbours
 from barsmith.llm.packing import pack_documents
+from barsmith.llm.passages import remove_shared_passages
 from barsmith.llm.quality import fit_quality_scorer, score_quality
 from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.suffixes import remove_repeats
@@ -130,3 +131,9 @@ def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words and more that an earlier one holds."""
+    left = remove_shared_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barsmith.llm.anchors import anchored_runs, join_hashes
-from barsmith.llm.filters import flag_keys, key_filter
+from barsmith.llm.filters import bit_filter, flag_keys, has_bit, key_filter
 from barsmith.llm.workers import share_package
 from barsmith.sources.tables import store
 
@@ -102,23 +102,6 @@ def compare_bucket(
     return exists, repeated, hashes
 
 
-def _filter(keys: DataFrame, slots: int) -> np.ndarray:
-    """A bitmap of ``slots`` bits with those set that the longs in ``key`` fall on; its size is fixed."""
-    slot = F.col("key").bitwiseAND(F.lit(slots - 1)) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    bits = np.zeros((slots // 32768 + 1, 4096), np.uint8)
-    for row in rows.toLocalIterator():
-        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
-
-
-def _passes(bits: np.ndarray, keys: np.ndarray, slots: int) -> np.ndarray:
-    slot = (keys & np.uint64(slots - 1)).astype(np.int64)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _start_hash(doc: np.ndarray, text_key: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One hash per place in the corpus."""
     return join_hashes(join_hashes(doc.view(np.uint64), text_key.view(np.uint64), 5), first.view(np.uint64), 6)
@@ -159,10 +142,10 @@ def repeated_spans(docs: DataFrame, length: int = 100, filter_slots: int = FILTE
         return {name: values[keep] for name, values in r.items()}
 
     grams = runs(lambda r, texts: pa.record_batch([signed(r["gram"])], ["key"]), "key long")
-    repeated = spark.sparkContext.broadcast(_filter(grams.groupBy("key").count().filter("count > 1"), filter_slots))
+    repeated = spark.sparkContext.broadcast(bit_filter(grams.groupBy("key").count().filter("count > 1"), filter_slots))
 
     def surviving(r: dict[str, np.ndarray], texts: list[bytes]) -> pa.RecordBatch:
-        r = only(r, _passes(repeated.value, r["gram"], filter_slots))
+        r = only(r, has_bit(repeated.value, r["gram"], filter_slots))
         width = (r["last"] - r["first"]).astype(np.uint64)
         return pa.record_batch(
             [
@@ -186,18 +169,18 @@ def repeated_spans(docs: DataFrame, length: int = 100, filter_slots: int = FILTE
 
     # anchors with several kinds of runs around them, and the first run of each kind there
     several = kinds.groupBy(F.col("gram").alias("key")).count().filter("count > 1")
-    open_grams = spark.sparkContext.broadcast(_filter(several, filter_slots))
+    open_grams = spark.sparkContext.broadcast(bit_filter(several, filter_slots))
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([signed(_start_hash(*(c.to_numpy().astype(np.int64) for c in batch.columns)))], ["key"])
 
     earliest = kinds.select("earliest.doc", "earliest.text_key", "earliest.first").mapInArrow(starts, "key long")
-    firsts = spark.sparkContext.broadcast(_filter(earliest, filter_slots))
+    firsts = spark.sparkContext.broadcast(bit_filter(earliest, filter_slots))
 
     def unsettled(r: dict[str, np.ndarray], texts: list[bytes]) -> pa.RecordBatch:
-        r = only(r, _passes(open_grams.value, r["gram"], filter_slots))
-        r = only(r, _passes(firsts.value, _start_hash(r["doc"], r["text_key"], r["first"]), filter_slots))
+        r = only(r, has_bit(open_grams.value, r["gram"], filter_slots))
+        r = only(r, has_bit(firsts.value, _start_hash(r["doc"], r["text_key"], r["first"]), filter_slots))
         places = list(zip(*(r[name].tolist() for name in ("row", "first", "anchor", "last"))))
         return pa.record_batch(
             [
