@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ FILTER_SLOTS = 1 << 27
 #: The shortest windows that the search begins with.
 SHORTEST = 12
 
+#: Bytes hashed at once, for the sake of memory.
+BLOCK = 1 << 20
+
 #: Texts whose words are hashed together.
 TEXTS_AT_ONCE = 200
 
@@ -30,13 +34,19 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 PLACE = ["doc", "text_key"]
 
 
-def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of an odd number modulo 2**64, and their inverses."""
-    steps = np.ones((2, n), np.uint64)
+@lru_cache(maxsize=8)
+def _power_table(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.ones((2, size), np.uint64)
     steps[0, 1:], steps[1, 1:] = base, pow(base, -1, 2**64)
     return tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
 
 
+def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number modulo 2**64, and their inverses."""
+    power, inverse = _power_table(base, BLOCK + 1) if n <= BLOCK + 1 else _power_table.__wrapped__(base, n)
+    return power[:n], inverse[:n]
+
+
 def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Sums of all prefixes, each value weighed by a power of ``base``, and the inverse powers."""
     power, inverse = _powers(base, len(values) + 1)
@@ -49,21 +59,21 @@ def _mixed(hashes: np.ndarray, salt: int) -> np.ndarray:
     return join_hashes(hashes, hashes >> np.uint64(32), salt)
 
 
-def word_hashes(data: bytes, block: int = 1 << 20) -> np.ndarray:
-    """One hash for each word, the bytes between white space, in order."""
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word, the bytes between white space, begins, and its hash."""
     values = np.frombuffer(data, np.uint8)
     inside = np.concatenate([[False], ~_SPACE[values], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     begins, ends = edges[::2], edges[1::2]
     out, at = np.empty(len(begins), np.uint64), 0
-    while at < len(begins):  # in blocks, for the sake of memory
-        till = max(at + 1, int(np.searchsorted(ends, begins[at] + block, "right")))
+    while at < len(begins):
+        till = max(at + 1, int(np.searchsorted(ends, begins[at] + BLOCK, "right")))
         low = begins[at]
         sums, inverse = _sums(BYTE_HASHES[values[low : ends[till - 1]]], _ODD[0])
         b, e = begins[at:till] - low, ends[at:till] - low
         out[at:till] = _mixed((sums[e] - sums[b]) * inverse[b], 11)
         at = till
-    return out
+    return begins, out
 
 
 def window_hashes(words: np.ndarray, length: int, which: int = 1) -> np.ndarray:
@@ -114,12 +124,12 @@ def shared_windows(docs: DataFrame, length: int = 50, filter_slots: int = FILTER
             for batch in batches:
                 for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                     doc, key, texts = batch.slice(at, TEXTS_AT_ONCE).columns
-                    words = [word_hashes(t) for t in texts.to_pylist()]
-                    n_words = np.array([len(w) for w in words])
-                    words = np.concatenate(words)
+                    texts = texts.to_pylist()
+                    begins, words = word_hashes(b" ".join(texts))
                     if len(words) < length:
                         continue
-                    text = np.repeat(np.arange(len(n_words)), n_words)
+                    first_word = np.searchsorted(begins, np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]))
+                    text = np.repeat(np.arange(len(texts)), np.diff(first_word, append=len(words)))
                     alive = text[length - 1 :] == text[: len(text) - length + 1]
                     for bits, short in zip(known, lengths):
                         chosen = _smallest(window_hashes(words, short), length - short + 1)
@@ -134,7 +144,6 @@ def shared_windows(docs: DataFrame, length: int = 50, filter_slots: int = FILTER
                         place, row = place[new], row[new]
                     out = {"key": hashes[place].view(np.int64), "doc": doc.to_numpy()[row]}
                     if level + 1 == len(lengths):
-                        first_word = np.cumsum(n_words) - n_words
                         out["check"] = window_hashes(words, length, 2)[place].view(np.int64)
                         out["text_key"] = key.to_numpy()[row]
                         out["begin"] = (place - first_word[row]).astype(np.int32)

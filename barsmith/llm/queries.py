@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.alignment import align_tokens, score_links
 from barsmith.llm.exact_dedup import exact_duplicates
 from barsmith.llm.infill import infill_examples, restored_text
 from barsmith.llm.licenses import license_templates, scan_licenses
@@ -23,7 +24,7 @@ from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.suffixes import remove_repeats
 from barsmith.llm.texts import folded_sha256
 from barsmith.llm.toxicity import fit_span_tagger, score_toxicity
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_table, store
 
 
 #: The same question as ``equal_texts``, in DuckDB's SQL.
@@ -43,8 +44,8 @@ WINDOW same AS (PARTITION BY folded)
 """
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +138,14 @@ def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> Dat
     """What is left of each document without the passages of 50 words and more that an earlier one holds."""
     left = remove_shared_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common the pairs are that end together."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = store(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned_documents")
+    scores = ["n_links", "n_best", "count_sum"]
+    return aligned.join(score_links(aligned), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *(F.coalesce(c, F.lit(0)).alias(c) for c in scores), "groups_sha256"
+    )
