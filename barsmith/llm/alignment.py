@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -119,19 +120,21 @@ class _Pair:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids by both tokenizers of texts that begin with a space; texts that either changes have none."""
         if self.bytes_a.ranked:
-            a = [np.array(self.bytes_a.ranked.encode_ordinary(t), np.int64) for t in texts]
+            a = list(map(self.bytes_a.ranked.encode_ordinary, texts))
         else:
-            a = [np.array(self.bytes_a.tokenizer.encode(t, add_special_tokens=False).ids, np.int64) for t in texts]
+            a = [self.bytes_a.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
         # the model puts the first space itself
-        b = [np.array(ids, np.int64) for ids in self.model.encode([t[1:] for t in texts], num_threads=1)]
+        b = self.model.encode([t[1:] for t in texts], num_threads=1)
 
-        def same(i: int) -> bool:
-            data = texts[i].encode()
-            return all(b"".join(map(table.__getitem__, ids[i].tolist())) == data for table, ids in ((self.a, a), (self.b, b)))
+        def spells(some: slice) -> bool:
+            data = "".join(texts[some]).encode()
+            ids = (map(table.__getitem__, chain.from_iterable(x[some])) for table, x in ((self.a, a), (self.b, b)))
+            return all(b"".join(found) == data for found in ids)
 
-        none = np.zeros(0, np.int64)
-        sound = [same(i) for i in range(len(texts))]
-        return [x if s else none for x, s in zip(a, sound)], [x if s else none for x, s in zip(b, sound)]
+        if not spells(slice(None)):
+            sound = [spells(slice(i, i + 1)) for i in range(len(texts))]
+            a, b = ([ids if s else [] for ids, s in zip(x, sound)] for x in (a, b))
+        return [np.array(ids, np.int64) for ids in a], [np.array(ids, np.int64) for ids in b]
 
     def align(self, texts: list[str]) -> dict[str, pa.Array]:
         """All columns of whole texts but those that name them."""
