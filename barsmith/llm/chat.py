@@ -62,7 +62,7 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(role, pa.binary()), pa.array(text, pa.binary()), batch.column(2)], ["conv_id", "turn", "role_ids", "text_ids", "role"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = encoder(tokenizer_path).tokenizer.get_vocab_size()
+        turn = len(encoder(tokenizer_path).token_bytes())
         current, position, start = object(), 0, 0
         for batch in batches:
             conv_ids, _, roles, texts, names = (c.to_pylist() for c in batch.columns)

@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node sends its larger
     neighbours, then its smaller ones, to the smallest node it knows. Paths shorten
     by about half each time. Every step's edges are written to the shared folder, so
-    a lost executor costs no earlier step.
+    a lost executor costs no earlier step; so are the smallest neighbours, which lets
+    the joins split a node with very many edges.
     """
     links = store(
         edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
@@ -23,11 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # a > b throughout
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        low = store(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "smallest")
         larger = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = store(larger.distinct(), "links")
 
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
+        low = store(large.groupBy("a").agg(F.min("b").alias("m")), "smallest")
         smaller = large.join(low, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = store(smaller.unionByName(low.select("a", F.col("m").alias("b"))).distinct(), "links")
 

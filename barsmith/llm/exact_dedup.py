@@ -49,9 +49,11 @@ def exact_duplicates(
     groups = hashed.filter("_digest is not null").groupBy("_digest").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    # stored, so that the join can split a text that very many rows share
+    groups = store(groups.filter("group_size > 1"), "equal_texts")
     out = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *carry]
     # texts without a digest have no copies, and would all meet in one task of the join
-    copies = hashed.filter("_digest is not null").join(groups.filter("group_size > 1"), "_digest", "left")
+    copies = hashed.filter("_digest is not null").join(groups, "_digest", "left")
     copies = copies.unionByName(hashed.filter("_digest is null"), allowMissingColumns=True)
     return copies.withColumns(
         {

@@ -96,6 +96,10 @@ def _grams(words: Column, k: int) -> Column:
     return F.when(last >= 0, F.slice(hashes, 1, F.greatest(last + 1, F.lit(1)))).otherwise(F.array().cast("array<long>"))
 
 
+def _gram_row(k: Column, at: Column, gram_hash: Column, gram: Column) -> Column:
+    return F.struct(k.alias("k"), at.alias("at"), gram_hash.cast("long").alias("hash"), gram.alias("words"))
+
+
 def license_templates(spark: SparkSession, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """The k-grams of all templates: template number, label, exact, k, n_grams, position, hash and gram.
 
@@ -131,33 +135,35 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_coverage: float = 0
     score (the largest coverage, 1 where a phrase stands). A null text counts as
     empty and has no words; other columns are not read.
     """
-    sizes = [r.k for r in templates.select("k").distinct().orderBy("k").collect()]
+    # templates are the caller's short list of notices, not corpus data
+    known = templates.groupBy("k").agg(F.collect_set("hash").alias("hashes")).orderBy("k").collect()
     words = F.col("_words")
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("_text"), words_of(F.col("text")).alias("_words")
     )
+
+    def grams_like(k: int, hashes: list[int]) -> Column:
+        """The k-grams whose hash some template has, with their own words."""
+        found = F.transform(
+            _grams(words, k), lambda h, i: F.when(h.isin(hashes), _gram_row(F.lit(k), i, h, _gram(words, i, k)))
+        )
+        return F.filter(found, lambda row: row.isNotNull())
+
     # every text also has one gram of length 0, so that texts without a hit stay in the result
+    no_gram = F.array(_gram_row(F.lit(0), F.lit(0), F.lit(0), F.lit("")))
     grams = texts.select(
-        "doc_id", "_text", words, F.explode(F.array(F.lit(0), *[F.lit(k) for k in sizes])).alias("k")
-    ).select(
         "doc_id",
         "_text",
-        words,
         F.size(words).cast("long").alias("n_words"),
-        "k",
-        F.posexplode(
-            F.coalesce(*[F.when(F.col("k") == k, _grams(words, k)) for k in sizes], F.array(F.lit(0).cast("long")))
-        ).alias("at", "hash"),
+        F.inline(F.concat(no_gram, *[grams_like(r.k, r.hashes) for r in known])),
     )
     whole = templates.limit(1).select(
         F.lit(-1).alias("template"), F.lit("").alias("label"), F.lit(False).alias("exact"), F.lit(0).alias("k"),
         F.lit(1).alias("n_grams"), F.lit(0).alias("position"), F.lit(0).cast("long").alias("hash"), F.lit("").alias("gram"),
     )
-    gram = F.coalesce(*[F.when(F.col("k") == k, _gram(words, F.col("at"), k)) for k in sizes], F.lit(""))
-    # templates are the caller's short list of notices, not corpus data
     hits = (
         grams.join(F.broadcast(templates.unionByName(whole)), ["k", "hash"])
-        .filter(gram == F.col("gram"))
+        .filter("words = gram")
         .groupBy("doc_id", "_text", "n_words", "template", "label", "exact", "n_grams", "position", "at")
         .agg(F.count(F.lit(1)).alias("copies"))
     )

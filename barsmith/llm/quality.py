@@ -37,7 +37,7 @@ _LETTERS, _DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 
 def word_shape(word: str) -> str:
-    """What a word looks like: runs of letters and digits shrink to one character each."""
+    """What a word looks like: runs of letters and digits shrink to one character each, and 12 characters are enough."""
     shape = _LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a", word)
     return _DIGITS.sub("0", shape)[:12]
 
@@ -45,7 +45,7 @@ def word_shape(word: str) -> str:
 class TextViews:
     """Measures and hashed features of texts; each distinct word is examined once and remembered."""
 
-    def __init__(self, most_words: int = 300_000):
+    def __init__(self, most_words: int = 100_000):
         self.most_words = most_words
         self.numbers: dict[str, int] = {}
         self.traits = np.zeros((0, 7), np.int64)

@@ -121,6 +121,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     linked = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    smallest = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    by_fingerprint = linked.join(smallest, "component").select("fingerprint", "component_id")
+    linked = store(linked, "linked_fingerprints")
+    # both stored, so that the joins can split a component or fingerprint that very many rows share
+    smallest = store(linked.groupBy("component").agg(F.min("first_doc").alias("component_id")), "smallest_documents")
+    by_fingerprint = store(linked.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint_groups")
     return found.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")

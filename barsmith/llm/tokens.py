@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -25,9 +25,17 @@ class TextEncoder:
     def __init__(self, path: str):
         # Spark already runs one worker per core
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ranked = self._ranked(json.loads(self.tokenizer.to_str()))
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+        self.special, self.vocab = list(added), spec["model"]["vocab"] | added
+        self.ranked = self._ranked(spec)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizers library's own, loaded only when a text needs it."""
+        return Tokenizer.from_file(self.path)
 
     def _ranked(self, spec: dict) -> tiktoken.Encoding | None:
         before, model = spec.get("pre_tokenizer") or {}, spec["model"]
@@ -58,8 +66,8 @@ class TextEncoder:
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id of a byte-level vocabulary stands for, by id."""
         shown = _bytes_by_shown_character()
-        out = [b""] * self.tokenizer.get_vocab_size()
-        for token, i in self.tokenizer.get_vocab().items():
+        out = [b""] * (max(self.vocab.values()) + 1)
+        for token, i in self.vocab.items():
             out[i] = token.encode() if token in self.special else bytes(shown[c] for c in token)
         return out
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from barsmith.llm.workers import share_package
 
@@ -33,6 +34,11 @@ def word_features(word: str) -> list[str]:
     return [f"{word} ", *[word[:n] for n in PREFIX_LETTERS]]
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, with every character at its place: Python makes two of ``İ``."""
+    return text.replace("İ", "i").lower()
+
+
 def _feature_ids(words: list[str]) -> np.ndarray:
     """Hashed feature ids of each word, one row per word."""
     names = pd.Series([f for w in words for f in word_features(w)], dtype=object)
@@ -96,7 +102,7 @@ class SpanTagger:
 
     def tag(self, texts: list[str], known: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
         """Word counts of the texts and the toxic probabilities of all their words, in order."""
-        words = [_WORD.findall(t.lower()) for t in texts]
+        words = [_WORD.findall(lowered(t)) for t in texts]
         missing = list({w for ws in words for w in ws} - known.keys())
         if missing:
             if len(known) > 500_000:
@@ -145,7 +151,7 @@ def telling_features(labelled: DataFrame, min_share: float = 0.9, most: int = 50
     A feature counts when at least ``min_share`` of its documents are toxic and so many
     of them are that chance would bring forth less than one such feature.
     """
-    words = F.array_distinct(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)"))
+    words = F.array_distinct(F.expr(r"regexp_extract_all(lower(translate(text, 'İ', 'i')), '\\p{L}+', 0)"))
     forms = F.array_distinct(
         F.flatten(F.transform(words, lambda w: F.array(F.concat(w, F.lit(" ")), *[F.left(w, F.lit(n)) for n in PREFIX_LETTERS])))
     )
@@ -167,28 +173,42 @@ def fit_span_tagger(
     most_chains: int = 30_000,
     most_harmless: int = 3_000,
     most_toxic: int = 6_000,
+    most_features: int = 50_000,
+    most_bytes: int = 64_000_000,
 ) -> SpanTagger:
-    """Learn from documents (text, toxic 0 or 1) which words make them toxic.
+    """Learn from documents (doc_id, text, toxic 0 or 1) which words make them toxic.
 
     Labels mark whole documents. Words are labelled by ``telling_features`` in toxic
     documents and as harmless in all others, and the chain is fitted to them. At most
-    about ``most_documents`` labelled documents, chosen by a hash of their text, show
-    which words are telling. The chain and the document score are fitted to at most
-    ``most_harmless`` harmless and ``most_toxic`` toxic ones of these, weighted by how
-    many each stands for, and to ``most_chains`` of their chains. Without a label of
-    both kinds the result calls nothing toxic.
+    about ``most_documents`` labelled documents show which words are telling; of these words
+    and word beginnings the ``most_features`` most frequent count. The chain and the document
+    score are fitted to at most ``most_harmless`` harmless and ``most_toxic`` toxic documents,
+    weighted by how many each stands for. Their texts come to the driver, ``most_bytes`` of
+    each kind at most; a text longer than a hundredth of that is left out of the fit. Of a
+    document's chains, those with a telling word and one other, chosen at random, take part, and
+    ``most_chains`` in all. Documents are chosen by a hash of doc_id and text, so that copies
+    of a text enter in proportion. Without a label of both kinds the result calls nothing toxic.
     """
-    usable = labelled.filter("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
+    place = F.xxhash64(*[F.col(c) for c in ("doc_id", "text") if c in labelled.columns])
+    usable = labelled.filter("toxic in (0, 1)").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"), place.alias("place")
+    )
     n = usable.count()
     if n > most_documents:
-        usable = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * most_documents / n))
-    telling = telling_features(usable)
+        usable = usable.filter(F.pmod("place", F.lit(1_000_000)) < int(1e6 * most_documents / n))
+    telling = telling_features(usable, most=most_features)
     model = SpanTagger()
     if not telling:
         return model
     sizes = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    size, order = F.octet_length("text"), F.xxhash64("place")
     harmless, toxic = (
-        usable.filter(F.col("toxic") == label).orderBy(F.xxhash64("text", F.lit(2))).limit(most)
+        usable.filter((F.col("toxic") == label) & (size * 100 <= most_bytes))
+        .orderBy(order)
+        .limit(most)
+        .withColumn("bytes", F.sum(size).over(Window.orderBy(order)))  # over the few rows that are left
+        .filter(F.col("bytes") <= most_bytes)
+        .select("text", "toxic")
         for label, most in ((0, most_harmless), (1, most_toxic))
     )
     docs = harmless.unionAll(toxic).toPandas()
@@ -196,7 +216,7 @@ def fit_span_tagger(
     rng = np.random.default_rng(0)
     chains, tags = [], []
     for text, toxic in zip(docs.text, docs.toxic):
-        words = _WORD.findall(text.lower())
+        words = _WORD.findall(lowered(text))
         marks = [bool(toxic) and any(f in telling for f in word_features(w)) for w in words]
         starts = range(0, len(words), CHAIN_WORDS)
         spare = int(rng.integers(len(starts))) * CHAIN_WORDS if words else 0
@@ -237,7 +257,7 @@ def score_toxicity(docs: DataFrame, model: SpanTagger) -> DataFrame:
     def spans(text: str, p: np.ndarray) -> list[dict]:
         out: list[dict] = []
         last = -2
-        for i, word in enumerate(_WORD.finditer(text.lower())):
+        for i, word in enumerate(_WORD.finditer(lowered(text))):
             if p[i] >= 0.5:
                 if i == last + 1:
                     out[-1] = {"start": out[-1]["start"], "end": word.end(), "probability": max(out[-1]["probability"], p[i])}

@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from barsmith.llm import quality, suffixes
+from barsmith.llm import quality, suffixes, toxicity
 from barsmith.llm.chat import conversation_digests, escape, format_conversations, read_conversations, unescape
 from barsmith.llm.exact_dedup import exact_duplicates
 from barsmith.llm.licenses import license_templates, scan_licenses
@@ -20,7 +21,7 @@ from barsmith.llm.quality import fit_quality_scorer, score_quality
 from barsmith.llm.simhash import fingerprint, near_duplicates
 from barsmith.llm.toxicity import SpanTagger, fit_span_tagger, score_toxicity
 from barsmith.sources.tables import store
-from corpus_pipeline import balance_sources
+from corpus_pipeline import STAGES, balance_sources, run
 
 # "length", "key" and "_bits" clash with names that operators use themselves
 DOCS = "doc_id long, text string, source string, length int, key string, _bits string"
@@ -77,6 +78,17 @@ def test_exact_duplicates(docs, texts):
             assert (found[i].keep_id, found[i].group_size, found[i].kept) == (keep, len(ids), i == keep)
 
 
+def plain_fingerprint(text):
+    words = re.findall("[^\x20\x09-\x0D]+", "".join(c.lower() if c < "\x80" else c for c in text or ""))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_plain_python(texts):
+    assert [fingerprint(t) for t in texts] == [plain_fingerprint(t) for t in texts]
+
+
 def test_near_duplicates(docs, texts):
     prints = {i: fingerprint(t) for i, t in enumerate(texts)}
     group = {i: i for i in prints}
@@ -138,6 +150,22 @@ def test_licenses(spark, docs, texts):
     assert mit.labels == ["mit"] and mit.phrase_labels == [] and found[0].labels == []
 
 
+def test_license_phrases_equal_brute_force(spark):
+    rng = random.Random(6)
+    words = ["CC", "by", "GENERAL", "public", "license", "all", "Rights", "reserved", "été", "x1"]
+    # made-up texts, so short of words that phrases arise by chance; and a very long one
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", "\n", "..."]) for _ in range(n)) for n in [30] * 40 + [150_000]]
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in scan_licenses(docs, license_templates(spark)).collect()}
+    for i, text in enumerate(texts):
+        split = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x80" else c for c in text))
+        at = [(p, label) for phrase, label in phrases.items() for p in range(len(split)) if tuple(split[p : p + len(phrase)]) == phrase]
+        places, r = [p for p, _ in at], found[i]
+        assert (r.n_words, r.n_phrases, r.first_word, r.last_word) == (len(split), len(at), min(places, default=None), max(places, default=None))
+        assert r.phrase_labels == sorted({label for _, label in at}) and set(r.phrase_labels) <= set(r.labels)
+
+
 def test_licenses_in_other_words(spark):
     # license lines made up for the test
     lines = {
@@ -223,6 +251,10 @@ def test_quality_and_toxicity_learn(spark):
     assert all((scored[i].score >= 0.3) == (i % 5 == 0) for i in range(200, 300))
     text = rows[205][1]
     assert [text[s.start : s.end][:6] for s in scored[205].spans] == ["zorkel"]
+    # a letter that becomes two in lower case must not shift the spans behind it
+    turkish = spark.createDataFrame([(1, "İİİ İstanbul " + text), (2, None)], "doc_id long, text string")
+    one, none = score_toxicity(turkish, model).orderBy("doc_id").collect()
+    assert [("İİİ İstanbul " + text)[s.start : s.end][:6] for s in one.spans] == ["zorkel"] and none.spans == []
 
 
 def test_quality_sample_takes_null_texts_in_proportion(spark, monkeypatch):
@@ -244,6 +276,40 @@ def test_toxic_documents_are_bounded_apart_from_harmless_ones(spark, monkeypatch
     assert (len(y), y.sum()) == (70, 50) and weight[y == 1].sum() == weight[y == 0].sum() == 100
 
 
+def test_copies_enter_the_toxicity_fit_in_proportion(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(SpanTagger, "fit_documents", lambda self, x, y, weight: fitted.append(y))
+    monkeypatch.setattr(toxicity, "_feature_ids", lambda words: fitted.append(words) or np.zeros((len(words), 4), np.int64))
+    # made-up texts: half of the harmless ones are copies, every third one has an insult
+    rows = [(i, "zorkel " + "abcdefghij"[i % 10] * 9 if i % 3 == 0 else "copy" if i % 3 == 1 else f"word{'x' * (i % 50)}", int(i % 3 == 0)) for i in range(900)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fit_span_tagger(labelled, most_harmless=60)
+    # with one text filling the sample there would be no other harmless word
+    assert sum(w.startswith("word") for w in fitted[0]) > 5 and "copy" in fitted[0]
+
+
+def test_pipeline_stages(spark, tmp_path):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(500)]
+    good = [" ".join(rng.choices(words, k=60)) + "." for _ in range(150)]
+    # made-up texts: copies, near copies, junk and nulls, under names that the stages use themselves
+    texts = [*good, *good[:20], *(t + " end" for t in good[:5]), *["### !!! " * 40] * 3, None, ""]
+    rows = [(i, t, "en", ["a", "b", None][i % 3], 0.5, 1, 2) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _quality double, mix_order int, _epoch int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = docs
+    for name, stage in STAGES[:-1]:
+        left = store(stage(spark, kept, str(tmp_path)), "stage")
+        assert left.schema == docs.schema, name
+        kept = left
+    ids = {r.doc_id for r in kept.collect()}
+    assert set(range(20, 150)) <= ids and not ids & set(range(20)) and ids >= set(range(155, 170))
+    assert not ids & set(range(175, 178))
+    assert kept.filter("_quality = 0.5 and mix_order = 1 and _epoch = 2").count() == kept.count()
+    packed = run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none = docs.limit(0)
     for result in (
