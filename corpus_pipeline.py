@@ -20,10 +20,18 @@ from barsmith.llm.simhash import near_duplicates
 from barsmith.sources.tables import read_table, store
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and the whole row beside them, whatever its columns are called."""
+    return docs.select("doc_id", "text", "source", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality scorer, trained on these documents, finds more likely bad than good."""
-    scored = score_quality(docs, fit_quality_scorer(docs), "_quality")
-    return scored.filter("_quality >= 0.5").select(docs.columns)
+    """Drop documents that the quality scorer, trained on these documents, finds more likely bad than good.
+
+    A null or empty text has no sign of either and is judged as such, like any other.
+    """
+    scored = score_quality(_set_apart(docs), fit_quality_scorer(docs))
+    return scored.filter("quality >= 0.5").select("document.*")
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +51,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     The readings are shuffled, so that those of one document lie apart and the sources are mixed throughout.
     """
-    mixed = mix_sources(docs, budget_share=None, max_repeats=4.0)
-    return mixed.repartition("mix_order", "text").sortWithinPartitions("mix_order").select(docs.columns)
+    mixed = mix_sources(_set_apart(docs), budget_share=None, max_repeats=4.0).select("mix_order", "document")
+    return mixed.repartition("mix_order", "document.text").sortWithinPartitions("mix_order").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
