@@ -133,27 +133,30 @@ def union_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.union_by_name([panel, decoded]).select(*BAR_COLUMNS, "response_id", "requested_at")
 
 
-def latest_ok_bars(parsed: DataFrame) -> DataFrame:
-    """Bars of each ticker's latest ok response."""
-    latest = merge.latest_response_per_ticker(parsed, "ok").select("response_id")
-    return quotes.bars_of_parsed(parsed.join(latest, "response_id", "left_semi"))
+def latest_ok_bars(decoded: DataFrame) -> DataFrame:
+    """Bars of each ticker's latest ok response, from stored ``quotes.decode_responses``."""
+    latest = merge.latest_response_per_ticker(decoded, "ok").select("response_id")
+    names = ["response_id", "ticker", "requested_at"]
+    bars = decoded.join(latest, "response_id", "left_semi").select(*names, F.posexplode("bars").alias("_pos", "_bar"))
+    # a response can have landed twice
+    return bars.dropDuplicates(["response_id", "_pos"]).select(*names, "_bar.*")
 
 
 def write_bars_by_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest fetched bars written to its own folder, then read back."""
-    parsed = quotes.with_outcome(_responses(spark, data_dir))
+    decoded = store(quotes.decode_responses(_responses(spark, data_dir)), "decoded_responses")
     path = job_dir(spark, "bars_by_ticker", data_dir)
-    files.write_bars_by_ticker(latest_ok_bars(parsed), path)
+    files.write_bars_by_ticker(latest_ok_bars(decoded), path)
     return files.read_bars_by_ticker(spark, path)
 
 
-def land_ticker_files(universe: DataFrame, parsed: DataFrame, path: str) -> DataFrame:
+def land_ticker_files(universe: DataFrame, responses: DataFrame, path: str) -> DataFrame:
     """Write each tracked ticker's latest ok bars to its folder and report per ticker.
 
     A ticker whose latest fetch failed keeps the folder of its latest ok response.
     """
-    tracked = parsed.join(universe, "ticker", "left_semi")
-    bars = latest_ok_bars(tracked).persist()
+    tracked = store(quotes.decode_responses(responses.join(universe, "ticker", "left_semi")), "decoded_responses")
+    bars = store(latest_ok_bars(tracked), "latest_bars")
     files.write_bars_by_ticker(bars, path)
     counts = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"))
     last = merge.latest_response_per_ticker(tracked).select("ticker", F.col("outcome").alias("last_outcome"))
@@ -171,9 +174,8 @@ def land_ticker_files(universe: DataFrame, parsed: DataFrame, path: str) -> Data
 
 def land_ticker_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch step: per tracked ticker, its latest good bars written to its own files."""
-    parsed = quotes.with_outcome(_responses(spark, data_dir))
     path = job_dir(spark, "bars_by_ticker_tracked", data_dir)
-    report = land_ticker_files(_universe(spark, data_dir), parsed, path)
+    report = land_ticker_files(_universe(spark, data_dir), _responses(spark, data_dir), path)
     out = job_dir(spark, "land_report", data_dir)
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -189,15 +191,14 @@ def ingest_and_clean(spark: SparkSession, responses: DataFrame, universe: DataFr
     after a stop gives the same files. Returns the combined panel read back.
     """
     tracked = responses.join(universe, "ticker", "left_semi")
-    parsed = quotes.with_outcome(tracked).persist()
-    classified = parsed.select(
+    decoded = store(quotes.decode_responses(tracked), "decoded_responses")
+    classified = decoded.select(
         "response_id", "ticker", "requested_at", "outcome",
         quotes.error_class_column(F.col("outcome")).alias("error_class"),
     ).dropDuplicates(["response_id"])
     classified.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     missing_tickers(universe, classified).write.mode("overwrite").parquet(f"{out_dir}/missing")
-    files.write_bars_by_ticker(latest_ok_bars(parsed), f"{out_dir}/by_ticker")
-    parsed.unpersist()
+    files.write_bars_by_ticker(latest_ok_bars(decoded), f"{out_dir}/by_ticker")
     panel = files.read_bars_by_ticker(spark, f"{out_dir}/by_ticker")
     cleaned = clean.drop_empty_rows(clean.drop_duplicate_rows(panel), subset=BAR_COLUMNS)
     if not files.write_combined_csv(cleaned, f"{out_dir}/combined"):

@@ -2,8 +2,8 @@
 
 The training job stores, under one model folder: the feature table (warm-up
 NULLs kept), the members and manifest, the per-member report and the early
-stopping curves. Jobs that only need a trained ensemble (scoring, curves,
-save/load checks) reuse that folder when it is complete and train it otherwise.
+stopping curves. All jobs on the same bars share that folder: what one of them has
+trained, even if it was stopped, the next one does not train again.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from barsmith.operators.features import technical_features
 from barsmith.operators.profile import feature_columns_of
 from barsmith.schemas import NON_FEATURE_COLUMNS
 from barsmith.sinks import files
-from barsmith.sources.tables import job_dir, read_table
+from barsmith.sources.tables import job_dir, read_table, store
 
 SKIP_DAYS = 100
 VALID_DAYS = 60
@@ -34,12 +34,14 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.drop_incomplete_rows(technical_features(_bars(spark, data_dir)))
+    """The complete feature rows, stored, since the date split and its readers take them several times."""
+    return store(clean.drop_incomplete_rows(technical_features(_bars(spark, data_dir))), "training_rows")
 
 
 def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip, train and valid roles for the training table's dates."""
-    return splits.chronological_split(_rows(spark, data_dir), SKIP_DAYS, VALID_DAYS)
+    rows = clean.drop_incomplete_rows(technical_features(_bars(spark, data_dir)))
+    return splits.chronological_split(store(rows.select("date").distinct(), "training_dates"), SKIP_DAYS, VALID_DAYS)
 
 
 def interleaved_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,21 +51,21 @@ def interleaved_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates and rows of each fold's training and validation parts."""
-    rows = _rows(spark, data_dir).persist()
+    rows = _rows(spark, data_dir)
     folds = splits.interleaved_folds(splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS), N_FOLDS)
     return splits.split_summary(folds, rows)
 
 
 def filter_by_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-table rows on train or valid dates, with their split."""
-    rows = _rows(spark, data_dir).persist()
+    rows = _rows(spark, data_dir)
     calendar = splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS)
     return splits.filter_by_dates(rows, calendar).select("ticker", "date", "target", "split")
 
 
 def weighted_r2_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """R-squared of the naive forecast 'the next 5-bar return repeats the last one', per split."""
-    rows = _rows(spark, data_dir).persist()
+    rows = _rows(spark, data_dir)
     calendar = splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS)
     scored = splits.filter_by_dates(rows, calendar).select(
         "split", "target", F.col("return_5d").alias("prediction"), F.lit(1.0).alias("weight")
@@ -74,58 +76,74 @@ def weighted_r2_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training
 
 
-def prepare_training(spark: SparkSession, bars: DataFrame, model_dir: str):
-    """Store the feature table, then build the persisted training matrix.
-
-    Returns (feature table as stored, feature names, calendar, assembled rows).
-    """
-    files.write_feature_store(technical_features(bars), f"{model_dir}/features")
+def _training_matrix(spark: SparkSession, model_dir: str):
+    """Feature names and the persisted training matrix, from the tables stored in ``model_dir``."""
     table = files.read_feature_store(spark, f"{model_dir}/features")
-    rows = clean.drop_incomplete_rows(table)
-    plan_rows = narrow.narrowing_plan(rows).collect()
-    narrow.apply_narrowing(rows, plan_rows).write.mode("overwrite").parquet(f"{model_dir}/training_table")
     rows = spark.read.parquet(f"{model_dir}/training_table")
-    calendar = splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS).persist()
+    calendar = splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS)
     features = feature_columns_of(table.columns, NON_FEATURE_COLUMNS)
     labelled = rows.join(calendar.filter(F.col("split") != "skip"), "date")
-    assembled = ens.assemble(labelled, features, ["ticker", "date", "target", "split", "train_idx"]).persist()
-    return table, features, calendar, assembled
+    return features, ens.assemble(labelled, features, ["ticker", "date", "target", "split", "train_idx"]).persist()
+
+
+def prepare_training(spark: SparkSession, bars: DataFrame, model_dir: str):
+    """Store the feature table and its complete rows in narrow types; feature names and the persisted training matrix."""
+    files.write_feature_store(technical_features(bars), f"{model_dir}/features")
+    rows = clean.drop_incomplete_rows(files.read_feature_store(spark, f"{model_dir}/features"))
+    plan_rows = narrow.narrowing_plan(rows).collect()
+    narrow.apply_narrowing(rows, plan_rows).write.mode("overwrite").parquet(f"{model_dir}/training_table")
+    return _training_matrix(spark, model_dir)
 
 
 def train_ensemble(spark: SparkSession, bars: DataFrame, model_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
-    """The training job: features, split, folds x profiles, saved ensemble; per-member report."""
-    _mark(spark, model_dir, complete=False)
-    _, features, _, assembled = prepare_training(spark, bars, model_dir)
-    members = ens.train_members(spark, assembled, n_folds=n_folds)
-    ens.save_ensemble(spark, ens.Ensemble(features, members), f"{model_dir}/ensemble")
-    ens.members_report(spark, members).write.mode("overwrite").parquet(f"{model_dir}/report")
-    valid = assembled.filter(F.col("split") == "valid")
-    ens.member_predictions([(m.name, m.model) for m in members], valid).write.mode("overwrite").parquet(
-        f"{model_dir}/valid_predictions"
-    )
-    ens.curves_report(spark, members).write.mode("overwrite").parquet(f"{model_dir}/curves")
-    assembled.unpersist()
-    _mark(spark, model_dir, complete=True)
+    """The training job: features, split, folds x profiles, saved ensemble; per-member report.
+
+    ``model_dir`` belongs to these bars (see ``bars_dir``). A run that was stopped goes on
+    from the tables and trees it left there, and one that was finished is not repeated.
+    """
+    done = _state(spark, model_dir)
+    if done == "trained":
+        return spark.read.parquet(f"{model_dir}/report")
+    if done == "prepared":
+        features, assembled = _training_matrix(spark, model_dir)
+    else:
+        features, assembled = prepare_training(spark, bars, model_dir)
+        _mark(spark, model_dir, "prepared")
+    try:
+        members = ens.train_members(spark, assembled, n_folds=n_folds, progress_dir=f"{model_dir}/progress")
+        ens.save_ensemble(spark, ens.Ensemble(features, members), f"{model_dir}/ensemble")
+        ens.members_report(spark, members).write.mode("overwrite").parquet(f"{model_dir}/report")
+        valid = assembled.filter(F.col("split") == "valid")
+        ens.member_predictions([(m.name, m.model) for m in members], valid).write.mode("overwrite").parquet(
+            f"{model_dir}/valid_predictions"
+        )
+        ens.curves_report(spark, members).write.mode("overwrite").parquet(f"{model_dir}/curves")
+    finally:
+        assembled.unpersist()
+    _mark(spark, model_dir, "trained")
     return spark.read.parquet(f"{model_dir}/report")
 
 
-def _mark(spark: SparkSession, model_dir: str, complete: bool) -> None:
-    """Record whether the model folder holds a finished training."""
-    spark.createDataFrame([(complete,)], "complete boolean").write.mode("overwrite").parquet(f"{model_dir}/state")
+def _mark(spark: SparkSession, model_dir: str, state: str) -> None:
+    """Record that a step of the training is finished."""
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/{state}")
 
 
-def _complete(spark: SparkSession, model_dir: str) -> bool:
-    try:
-        return spark.read.parquet(f"{model_dir}/state").first()["complete"]
-    except AnalysisException:
-        return False
+def _state(spark: SparkSession, model_dir: str) -> str | None:
+    """The last finished step of the training in ``model_dir``."""
+    for state in ("trained", "prepared"):
+        try:
+            if not spark.read.parquet(f"{model_dir}/{state}").isEmpty():
+                return state
+        except AnalysisException:
+            pass
+    return None
 
 
 def ensure_trained(spark: SparkSession, bars: DataFrame, model_dir: str) -> str:
-    """The model folder, training the ensemble first when it is not complete."""
+    """The model folder, training the ensemble first, or what is missing of it, when it is not complete."""
     with _lock:
-        if not _complete(spark, model_dir):
-            train_ensemble(spark, bars, model_dir)
+        train_ensemble(spark, bars, model_dir)
     return model_dir
 
 
@@ -141,11 +159,14 @@ def score_saved(spark: SparkSession, model_dir: str, out_path: str | None = None
     return spark.read.parquet(out_path)
 
 
-def _model_dir(spark: SparkSession, data_dir: str, table: str = "bar_panel") -> str:
-    """One folder per content of the bar table, so that changed bars are trained on afresh."""
-    bars = read_table(spark, data_dir, table)
+def bars_dir(spark: SparkSession, bars: DataFrame, name: str) -> str:
+    """One model folder per content of the bars, so that changed bars are trained on afresh."""
     state = bars.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*bars.columns).cast("decimal(38,0)"))).first()
-    return job_dir(spark, "ensemble", f"{data_dir}/{table}#{state[0]}#{state[1]}")
+    return job_dir(spark, "ensemble", f"{name}#{state[0]}#{state[1]}")
+
+
+def _model_dir(spark: SparkSession, data_dir: str, table: str = "bar_panel") -> str:
+    return bars_dir(spark, read_table(spark, data_dir, table), f"{data_dir}/{table}")
 
 
 def train_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +196,7 @@ def early_stopping_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted_regressor(spark: SparkSession, bars: DataFrame, work_dir: str, fold: int = 0, profile: str = "lgb") -> DataFrame:
     """One member of one profile on one fold, scored on the validation dates."""
-    _, _, _, assembled = prepare_training(spark, bars, work_dir)
+    _, assembled = prepare_training(spark, bars, work_dir)
     valid = assembled.filter(F.col("split") == "valid")
     train = assembled.filter((F.col("split") == "train") & (F.pmod(F.col("train_idx"), F.lit(N_FOLDS)) != fold))
     member = ens.fit_member(train, valid, profile, fold)
@@ -212,7 +233,7 @@ def ensemble_validation_r2_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_save_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload each saved member and compare its validation predictions with those made before saving."""
     model_dir = _trained(spark, data_dir)
-    _, _, _, assembled = _assembled_from_store(spark, model_dir)
+    _, assembled = _training_matrix(spark, model_dir)
     manifest, reloaded = ens.load_ensemble(spark, f"{model_dir}/ensemble")
     valid = assembled.filter(F.col("split") == "valid")
     before = spark.read.parquet(f"{model_dir}/valid_predictions")
@@ -242,16 +263,6 @@ def ensemble_save_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, out.schema)
 
 
-def _assembled_from_store(spark: SparkSession, model_dir: str):
-    table = files.read_feature_store(spark, f"{model_dir}/features")
-    rows = spark.read.parquet(f"{model_dir}/training_table")
-    calendar = splits.chronological_split(rows, SKIP_DAYS, VALID_DAYS)
-    features = feature_columns_of(table.columns, NON_FEATURE_COLUMNS)
-    labelled = rows.join(calendar.filter(F.col("split") != "skip"), "date")
-    assembled = ens.assemble(labelled, features, ["ticker", "date", "target", "split", "train_idx"]).persist()
-    return table, features, calendar, assembled
-
-
 def score_saved_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved ensemble and score the stored feature table; writes the scored rows."""
     model_dir = _trained(spark, data_dir)
@@ -276,7 +287,7 @@ def train_and_score(spark: SparkSession, bars: DataFrame, model_dir: str) -> Dat
 
 def train_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars to features, split, saved ensemble and scores for every complete row."""
-    return train_and_score(spark, _bars(spark, data_dir), job_dir(spark, "train_and_score", data_dir))
+    return train_and_score(spark, _bars(spark, data_dir), _model_dir(spark, data_dir))
 
 
 # The training table and its date split in SQL, for checking the jobs above.

@@ -152,6 +152,23 @@ def bars_of_parsed(parsed: DataFrame, keep: list[str] | None = None, dedupe: boo
     return out.drop("_pos")
 
 
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its outcome and ``bars``, an array of dated bar values that is NULL unless the outcome is ok.
+
+    Everything that is needed of a body, so that jobs with several outputs can store
+    this once instead of parsing, or keeping, the bodies for each.
+    """
+    values = F.transform(
+        "_bar_maps",
+        lambda m: F.struct(
+            epoch_to_exchange_time(F.try_variant_get(m["date"], "$", "bigint")).alias("date"),
+            *[F.try_variant_get(m[k], "$", "double").alias(k) for k in OHLCV],
+        ),
+    )
+    parsed = with_outcome(responses).select("response_id", "ticker", "requested_at", "outcome", "_bar_maps")
+    return parsed.withColumn("bars", F.when(F.col("outcome") == "ok", values)).drop("_bar_maps")
+
+
 def decode_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Bar rows of every usable response: (response_id, ticker, requested_at, date, OHLCV).
 
