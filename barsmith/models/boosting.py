@@ -106,6 +106,7 @@ def boost(train: DataFrame, valid: DataFrame, settings: dict, seed: int, ended,
             progress.save(spark, path, n_features)
             saved = len(progress.trees)
     rows.unpersist()
-    if path and saved < len(progress.trees):
+    # a few trees are fitted again sooner than saved and loaded
+    if path and saved < len(progress.trees) and len(progress.trees) > SAVE_EVERY:
         progress.save(spark, path, n_features)
     return progress
