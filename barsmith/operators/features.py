@@ -105,17 +105,17 @@ def index_series(
     )
 
 
-def _with_halo(indexed: DataFrame, chunk_rows: int) -> DataFrame:
+def with_halo(indexed: DataFrame, chunk_rows: int, lookback: int = LOOKBACK, lookahead: int = LOOKAHEAD) -> DataFrame:
     """Copy each chunk's edge rows into its neighbours; ``_own`` marks the original."""
-    if chunk_rows < LOOKBACK + LOOKAHEAD:
-        raise ValueError(f"chunk_rows must be at least {LOOKBACK + LOOKAHEAD}")
+    if chunk_rows < lookback + lookahead:
+        raise ValueError(f"chunk_rows must be at least {lookback + lookahead}")
     chunk = F.floor(F.col("_i") / chunk_rows)
     pos = F.pmod(F.col("_i"), F.lit(chunk_rows))
     targets = F.array_compact(
         F.array(
             chunk,
-            F.when(pos >= chunk_rows - LOOKBACK, chunk + 1),
-            F.when((pos < LOOKAHEAD) & (chunk > 0), chunk - 1),
+            F.when(pos >= chunk_rows - lookback, chunk + 1),
+            F.when((pos < lookahead) & (chunk > 0), chunk - 1),
         )
     )
     return indexed.select("*", chunk.alias("_home"), F.explode(targets).alias("_chunk")).withColumn(
@@ -194,7 +194,7 @@ def feature_frame(
     Column pruning removes the windows a caller does not select, so the
     single-feature views below cost only what they read.
     """
-    halo = _with_halo(index_series(bars, bucket, select_one_per_key, materialize), chunk_rows)
+    halo = with_halo(index_series(bars, bucket, select_one_per_key, materialize), chunk_rows)
     w = Window.partitionBy("ticker", "_chunk").orderBy("_i")
     out = halo.select(*BAR_COLUMNS, "close_filled", "_i", "_chunk", "_own")
     for layer in _layers(w):
