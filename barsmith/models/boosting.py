@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barsmith.sources.tables import ensure_checkpoint_dir
 
-#: Trees after which the forecasts' lineage is cut, and after which progress is saved.
+#: Trees after which the forecasts of all rows are stored anew, and after which progress is saved.
 CHECKPOINT_EVERY = 10
 SAVE_EVERY = 25
 
@@ -31,14 +31,14 @@ class Progress:
     weights: list[float] = field(default_factory=list)
     losses: list[float] = field(default_factory=list)
 
-    def model(self, n_trees: int, n_features: int) -> GBTRegressionModel:
-        """The first ``n_trees`` trees as one model."""
+    def model(self, n_trees: int, n_features: int, start: int = 0) -> GBTRegressionModel:
+        """The trees from ``start`` up to ``n_trees`` as one model."""
         context = SparkSession.active().sparkContext
         package = context._jvm.org.apache.spark.ml.regression
-        trees = context._gateway.new_array(package.DecisionTreeRegressionModel, n_trees)
-        weights = context._gateway.new_array(context._jvm.double, n_trees)
-        for i in range(n_trees):
-            trees[i], weights[i] = self.trees[i]._java_obj, self.weights[i]
+        trees = context._gateway.new_array(package.DecisionTreeRegressionModel, n_trees - start)
+        weights = context._gateway.new_array(context._jvm.double, n_trees - start)
+        for i in range(start, n_trees):
+            trees[i - start], weights[i - start] = self.trees[i]._java_obj, self.weights[i]
         uid = Identifiable().uid.replace("Identifiable", "GBTRegressor")
         return GBTRegressionModel(package.GBTRegressionModel(uid, trees, weights, n_features))
 
@@ -83,25 +83,29 @@ def boost(train: DataFrame, valid: DataFrame, settings: dict, seed: int, ended,
         rows = progress.model(len(progress.trees), n_features).setPredictionCol("forecast").transform(rows)
     else:
         rows = rows.withColumn("forecast", F.lit(0.0))
-    rows, saved = rows.persist(), len(progress.trees)
-    learner = DecisionTreeRegressor(labelCol="left_over", weightCol="weight", predictionCol="one_tree", **tree_settings)
+    # ``current`` adds the newest trees to the stored forecasts as it is read, so that its plan stays short:
+    # a table stored per tree would nest all earlier ones in its plan
+    rows = current = rows.persist()
+    stored = saved = len(progress.trees)
+    learner = DecisionTreeRegressor(labelCol="left_over", weightCol="weight", **tree_settings)
     # expressions as text: one call to the JVM each, since many members' small steps share one Python process
     while len(progress.trees) < most and not ended(progress.losses):
         n = len(progress.trees)
         # the first tree fits the target itself, later ones the loss's slope, twice what is left over
         left_over = "2 * (target - forecast)" if n else "target"
-        learn = rows.where("not held_out").selectExpr("features", "weight", f"{left_over} AS left_over")
+        learn = current.where("not held_out").selectExpr("features", "weight", f"{left_over} AS left_over")
         if share < 1:
             learn = learn.sample(share, seed=seed + n)
-        tree, weight = learner.setSeed(seed + n).fit(learn), step if n else 1.0
-        new = tree.transform(rows).selectExpr(*columns, "held_out", f"forecast + {weight!r}D * one_tree AS forecast")
-        new = (new.checkpoint() if (n + 1) % CHECKPOINT_EVERY == 0 else new).persist()
-        loss = new.where("held_out").selectExpr("sum(weight * pow(target - forecast, 2)) / sum(weight)").first()[0]
-        rows.unpersist()
-        rows = new
-        progress.trees.append(tree)
-        progress.weights.append(weight)
-        progress.losses.append(loss)
+        progress.trees.append(learner.setSeed(seed + n).fit(learn))
+        progress.weights.append(step if n else 1.0)
+        newest = progress.model(n + 1, n_features, stored).setPredictionCol("added")
+        current = newest.transform(rows).selectExpr(*columns, "held_out", "forecast + added AS forecast")
+        loss = "sum(weight * pow(target - forecast, 2)) / sum(weight)"
+        progress.losses.append(current.where("held_out").selectExpr(loss).first()[0])
+        if n + 1 - stored == CHECKPOINT_EVERY:
+            current = current.checkpoint().persist()
+            rows.unpersist()
+            rows, stored = current, n + 1
         if path and len(progress.trees) % SAVE_EVERY == 0:
             progress.save(spark, path, n_features)
             saved = len(progress.trees)
