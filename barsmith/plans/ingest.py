@@ -358,6 +358,20 @@ SELECT v.ticker, v.date, v.versions, k.responses, k.min_volume, k.max_volume
 FROM v JOIN k USING (ticker, date) WHERE v.versions >= 2
 """
 
+PRICE_ALERTS_SQL = DECODED_BARS_SQL + """,
+priced AS (
+  SELECT response_id, ticker, requested_at, date, max(close) AS close FROM d WHERE close > 0
+  GROUP BY response_id, ticker, requested_at, date),
+changes AS (
+  SELECT *, close / lag(close) OVER w - 1 AS change, lead(date) OVER w IS NULL AS newest,
+         CAST(timezone('America/Sao_Paulo', CAST(requested_at AS TIMESTAMPTZ)) AS DATE) AS day
+  FROM priced WINDOW w AS (PARTITION BY response_id ORDER BY date)),
+alerts AS (SELECT * FROM changes WHERE newest AND round(change, 6) <= -0.03 AND CAST(date AS DATE) = day)
+SELECT ticker, day, min(requested_at) AS alert_at, arg_min(response_id, (requested_at, response_id)) AS response_id,
+       arg_min(change, (requested_at, response_id)) AS change, min(change) AS worst_change
+FROM alerts GROUP BY ticker, day
+"""
+
 MERGE_BAR_HISTORY_SQL = DECODED_BARS_SQL + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker, date
                                          ORDER BY requested_at DESC, response_id DESC) AS rn FROM d)

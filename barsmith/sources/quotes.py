@@ -200,3 +200,16 @@ def bar_epochs(responses: DataFrame) -> DataFrame:
         F.expr("try_variant_get(m['date'], '$', 'bigint')").alias("epoch_seconds")
     )
     return whole.distinct().select("epoch_seconds", epoch_to_exchange_time(F.col("epoch_seconds")).alias("local_time"))
+
+
+def newest_change(decoded: DataFrame) -> DataFrame:
+    """Per response of ``decode_responses``, the newest priced bar's ``date`` and its ``change`` since the bar before it.
+
+    Bars without a close above 0 are passed over; of several with one date the largest close
+    counts. ``change`` is NULL without two bars. Each response is judged by its own bars.
+    """
+    priced = F.transform(F.filter("bars", lambda b: b["close"] > 0), lambda b: F.struct(b["date"], b["close"]))
+    bars = decoded.withColumn("_priced", F.sort_array(priced, asc=False)).withColumn("_newest", F.get("_priced", F.lit(0)))
+    before = F.get(F.filter("_priced", lambda b: b["date"] < F.col("_newest.date")), F.lit(0))
+    change = F.col("_newest.close") / before["close"] - 1
+    return bars.select("response_id", "ticker", "requested_at", F.col("_newest.date").alias("date"), change.alias("change"))

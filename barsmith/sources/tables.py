@@ -25,8 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can read")
-        d = tempfile.mkdtemp(prefix="barsmith-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barsmith-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

@@ -1,6 +1,6 @@
-"""Keep a bar table and outcome counts up to date while quote responses land.
+"""Keep a bar table, outcome counts and price alerts up to date while quote responses land.
 
-Both jobs read a folder of landed response files as a stream. Files may land in
+All jobs read a folder of landed response files as a stream. Files may land in
 any order and days late: nothing is dropped by age, and a response_id landed twice
 is told apart when the results are read. Progress is saved in a checkpoint folder, so a stopped job restarts
 where it left off.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barsmith.functions.columns import epoch_to_exchange_time
 from barsmith.operators.merge import BAR_HISTORY_COLUMNS, latest_bar_per_key
 from barsmith.sources import quotes
 
@@ -26,6 +27,9 @@ RESPONSE_SCHEMA = (
     "response_id bigint, ticker string, requested_at timestamp, landed_at timestamp, status int, body string"
 )
 
+#: A ticker alerts when its close has changed by this much, or fallen further, since the bar before.
+ALERT_CHANGE = -0.03
+
 
 def _landed(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -100,3 +104,33 @@ def read_outcome_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current hourly counts; copies of a response, which share its outcome, count once."""
     landed = spark.read.parquet(f"{table}/changes").select("response_id", "window_start", "outcome").distinct()
     return landed.groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("responses"))
+
+
+def start_price_alerts(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Log each response that shows its ticker 3% or more below the bar before, on the exchange's day of the request."""
+    changes = quotes.newest_change(quotes.decode_responses(_landed(spark, source, files_per_batch)))
+    day = F.to_date(epoch_to_exchange_time(F.unix_seconds("requested_at")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts = (F.round("change", 6) <= ALERT_CHANGE) & (F.to_date("date") == F.col("day"))
+        batch.filter(alerts).drop("date").write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+
+    writer = changes.withColumn("day", day).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_price_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per ticker and day: its earliest alert, and the deepest fall of any. Copies and late rows change nothing."""
+    earliest = F.min(F.struct("requested_at", "response_id", "change")).alias("_a")
+    alerts = spark.read.parquet(f"{table}/changes").groupBy("ticker", "day").agg(earliest, F.min("change").alias("worst_change"))
+    return alerts.select(
+        "ticker", "day", F.col("_a.requested_at").alias("alert_at"), "_a.response_id", "_a.change", "worst_change"
+    )

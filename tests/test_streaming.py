@@ -57,3 +57,41 @@ def test_stream_restart_matches_batch(spark, scratch_dir):
         F.count(F.lit(1)).alias("responses")
     )
     assert sorted(quotes_stream.read_outcome_counts(spark, counts).collect()) == sorted(batch.collect())
+
+
+def test_price_alerts_do_not_depend_on_landing_order(spark, scratch_dir):
+    day = datetime(2024, 3, 4)
+
+    def response(i, ticker, hour, closes, days_back=0):
+        # made-up bars at 13:00 UTC, the last of them on the day of the request unless days_back says otherwise
+        at = [day + timedelta(days=k - len(closes) + 1 - days_back, hours=13) for k in range(len(closes))]
+        bars = [{"date": int((t - datetime(1970, 1, 1)).total_seconds()), "close": c} for t, c in zip(at, closes)]
+        return i, ticker, F.to_timestamp(F.lit(f"{day + timedelta(hours=hour)} UTC")), json.dumps({"results": [{"historicalDataPrice": bars}]})
+
+    rows = [
+        response(1, "A", 14, [100.0, 98.0]),  # not enough
+        response(2, "A", 15, [100.0, None, 97.0]),  # exactly 3%, over a missing close
+        response(3, "A", 16, [100.0, 90.0]),
+        response(4, "A", 26, [100.0, 95.0]),  # next day in UTC, the same day at the exchange
+        response(5, "B", 15, [100.0, 50.0], days_back=1),  # an old bar
+        response(6, "C", 15, [50.0]),
+    ]
+    frames = [
+        spark.range(1).select(
+            F.lit(i).cast("bigint").alias("response_id"), F.lit(t).alias("ticker"), at.alias("requested_at"),
+            at.alias("landed_at"), F.lit(200).alias("status"), F.lit(body).alias("body"),
+        )
+        for i, t, at, body in rows
+    ]
+    found = []
+    for name, order in (("forward", frames), ("backward", frames[::-1] + frames[2:3])):
+        landing, table, saved = (os.path.join(scratch_dir, name, part) for part in ("landing", "table", "saved"))
+        for wave in (order[:3], order[3:]):
+            for frame in wave:
+                frame.write.mode("append").parquet(landing)
+            quotes_stream.start_price_alerts(spark, landing, table, saved, files_per_batch=2).awaitTermination()
+        found.append(quotes_stream.read_price_alerts(spark, table).collect())
+    assert found[0] == found[1] and len(found[0]) == 1
+    alert = found[0][0]
+    assert (alert.ticker, alert.day, alert.response_id) == ("A", day.date(), 2)
+    assert (round(alert.change, 9), round(alert.worst_change, 9)) == (-0.03, -0.1)
