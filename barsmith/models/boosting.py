@@ -42,24 +42,27 @@ class Progress:
         uid = Identifiable().uid.replace("Identifiable", "GBTRegressor")
         return GBTRegressionModel(package.GBTRegressionModel(uid, trees, weights, n_features))
 
-    def save(self, spark: SparkSession, path: str, n_features: int) -> None:
-        """Write what there is beside earlier states; the losses, written last, say that it is whole."""
+    def save(self, spark: SparkSession, path: str, n_features: int, start: int) -> None:
+        """Write the trees from ``start`` on beside those saved before; the losses, written last, say that they are whole."""
         n = len(self.trees)
-        self.model(n, n_features).write().overwrite().save(f"{path}/trees={n}/model")
-        losses = spark.createDataFrame([(n, self.losses)], "n int, losses array<double>")
-        losses.coalesce(1).write.mode("overwrite").parquet(f"{path}/trees={n}/losses")
+        self.model(n, n_features, start).write().overwrite().save(f"{path}/upto={n}/model")
+        losses = spark.createDataFrame([(n, self.losses[start:])], "n int, losses array<double>")
+        losses.coalesce(1).write.mode("overwrite").parquet(f"{path}/upto={n}/losses")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Progress:
-        """The furthest state saved under ``path``; without one, no trees."""
+        """All that is saved under ``path``; without anything, no trees."""
+        progress = cls()
         try:
-            last = spark.read.parquet(f"{path}/trees=*/losses").orderBy(F.desc("n")).first()
+            parts = spark.read.parquet(f"{path}/upto=*/losses").orderBy("n").collect()
         except AnalysisException:
-            last = None
-        if last is None:
-            return cls()
-        model = GBTRegressionModel.load(f"{path}/trees={last.n}/model")
-        return cls(list(model.trees), list(model.treeWeights), list(last.losses))
+            return progress
+        for part in parts:
+            model = GBTRegressionModel.load(f"{path}/upto={part.n}/model")
+            progress.trees += model.trees
+            progress.weights += model.treeWeights
+            progress.losses += part.losses
+        return progress
 
 
 def boost(train: DataFrame, valid: DataFrame, settings: dict, seed: int, ended, path: str | None = None) -> Progress:
@@ -107,10 +110,10 @@ def boost(train: DataFrame, valid: DataFrame, settings: dict, seed: int, ended,
             rows.unpersist()
             rows, stored = current, n + 1
         if path and len(progress.trees) % SAVE_EVERY == 0:
-            progress.save(spark, path, n_features)
+            progress.save(spark, path, n_features, saved)
             saved = len(progress.trees)
     rows.unpersist()
     # a few trees are fitted again sooner than saved and loaded
     if path and saved < len(progress.trees) and len(progress.trees) > SAVE_EVERY:
-        progress.save(spark, path, n_features)
+        progress.save(spark, path, n_features, saved)
     return progress
