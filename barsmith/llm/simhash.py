@@ -103,7 +103,10 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     placed = _at_anchors(distinct)
     home = placed.filter("home").select("anchor", F.col("fingerprint").alias("a"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE)
-    return home.join(placed.select("anchor", F.col("fingerprint").alias("b")), "anchor").filter(near).select("a", "b").distinct()
+    # the planner takes the placed fingerprints, up to 16 per group, for as small as the table they come from and would
+    # send them all through the driver to every executor
+    others = placed.select("anchor", F.col("fingerprint").alias("b")).hint("merge")
+    return home.join(others, "anchor").filter(near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

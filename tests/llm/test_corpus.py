@@ -18,7 +18,7 @@ from barsmith.llm.mixing import mix_sources, text_tokens
 from barsmith.llm.neighbours import nearest_neighbours
 from barsmith.llm.packing import choose_cuts, pack_documents
 from barsmith.llm.quality import fit_quality_scorer, score_quality
-from barsmith.llm.simhash import fingerprint, near_duplicates
+from barsmith.llm.simhash import fingerprint, near_duplicates, near_fingerprints
 from barsmith.llm.toxicity import SpanTagger, fit_span_tagger, score_toxicity
 from barsmith.sources.tables import store
 from corpus_pipeline import STAGES, balance_sources, run
@@ -89,6 +89,13 @@ def test_fingerprints_equal_plain_python(texts):
     assert [fingerprint(t) for t in texts] == [plain_fingerprint(t) for t in texts]
 
 
+def test_placed_fingerprints_are_not_broadcast(spark):
+    few = store(spark.createDataFrame([(0,), (3,), (7,), (1 << 40,)], "fingerprint long"), "few_fingerprints")
+    pairs = near_fingerprints(few)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 3), (0, 1 << 40), (3, 7)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates(docs, texts):
     prints = {i: fingerprint(t) for i, t in enumerate(texts)}
     group = {i: i for i in prints}
