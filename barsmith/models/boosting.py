@@ -1,8 +1,10 @@
-"""Gradient boosting that goes on from the trees it has, and can be stopped and taken up again.
+"""Gradient boosting that ends when its caller says so, and can be stopped and taken up again.
 
-Spark ML's ``GBTRegressor`` starts from the first tree each time and tells the validation
-loss only afterwards. Here each tree is a ``DecisionTreeRegressor`` fitted to what the
-trees before it leave over, the forecasts of all rows are kept up to date, and the
+Spark ML's ``GBTRegressor`` fits a given number of trees, starts from the first one each
+time and tells the validation loss only afterwards. It is several times faster than
+fitting one tree after the other from here, so long trainings let it fit as many trees as
+are needed at least, then twice as many, until the loss says that these are enough.
+Short ones fit each tree as a ``DecisionTreeRegressor`` to what the trees before it leave over. Either way the
 result is an ordinary ``GBTRegressionModel``: for the same settings it has the same trees.
 """
 
@@ -11,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.ml.util import Identifiable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +59,13 @@ class Progress:
             parts = spark.read.parquet(f"{path}/upto=*/losses").orderBy("n").collect()
         except AnalysisException:
             return progress
-        for part in parts:
+        # a part saved later may hold earlier trees too: take the newest, then those that lead up to it
+        chain, start = [], parts[-1].n
+        for part in reversed(parts):
+            if part.n == start:
+                chain.insert(0, part)
+                start -= len(part.losses)
+        for part in chain:
             model = GBTRegressionModel.load(f"{path}/upto={part.n}/model")
             progress.trees += model.trees
             progress.weights += model.treeWeights
@@ -65,18 +73,30 @@ class Progress:
         return progress
 
 
-def boost(train: DataFrame, valid: DataFrame, settings: dict, seed: int, ended, path: str | None = None) -> Progress:
-    """Fit trees until there are ``maxIter`` or ``ended(losses)`` says so.
+def boost(
+    train: DataFrame, valid: DataFrame, settings: dict, seed: int, ended, path: str | None = None, at_least: int | None = None
+) -> Progress:
+    """Fit trees until there are ``maxIter`` or ``ended(losses)`` says so, and perhaps some more.
 
     ``train`` and ``valid`` have features, target and weight. ``settings`` are those of a
     ``GBTRegressor`` with squared error. With a ``path``, progress is saved there and
-    taken up from there; it must belong to the same rows and settings.
+    taken up from there; it must belong to the same rows and settings. ``at_least`` is a
+    number of trees before which ``ended`` is not expected: where ``maxIter`` is larger, that
+    many are fitted at once, and twice as many each time that they were too few.
     """
     spark, tree_settings = train.sparkSession, dict(settings)
     most, step = tree_settings.pop("maxIter"), tree_settings.pop("stepSize")
     share = tree_settings.pop("subsamplingRate", 1.0)
     ensure_checkpoint_dir(spark)
     progress = Progress.load(spark, path) if path else Progress()
+    if at_least and at_least < most:
+        learner = GBTRegressor(labelCol="target", weightCol="weight", seed=seed, **settings)
+        while len(progress.trees) < most and not ended(progress.losses):
+            model = learner.setMaxIter(min(most, max(at_least, 2 * len(progress.trees)))).fit(train)
+            progress = Progress(model.trees, model.treeWeights, model.evaluateEachIteration(valid, "squared"))
+            if path:
+                progress.save(spark, path, model.numFeatures, 0)
+        return progress
 
     columns = ["features", "target", "weight"]
     rows = train.select(*columns, F.lit(False).alias("held_out"))
