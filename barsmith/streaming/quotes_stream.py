@@ -58,13 +58,14 @@ def start_bar_upsert(
             "response_id", "ticker", "requested_at", "outcome",
             quotes.error_class_column(F.col("outcome")).alias("error_class"),
         ).write.mode("overwrite").parquet(f"{table}/outcomes/batch={batch_id}")
-        changed = latest_bar_per_key(quotes.bars_of_parsed(batch))
+        # copies of a response change nothing here
+        changed = latest_bar_per_key(batch.select("response_id", "ticker", "requested_at", F.inline("bars")))
         changed.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
         batch.unpersist()
 
-    writer = _classified(_landed(spark, source, files_per_batch)).writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    # decoded, since both outputs read the batch: what is kept of it has neither bodies nor parsed JSON
+    decoded = quotes.decode_responses(_landed(spark, source, files_per_batch))
+    writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
