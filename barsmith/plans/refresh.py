@@ -29,9 +29,14 @@ def _features(history: DataFrame) -> DataFrame:
     return technical_features(bars, select_one_per_key=False)
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """The rows of a bucket together, so that it has few files and not one of every task; large buckets are split."""
+    return rows.hint("rebalance", "ticker_bucket")
+
+
 def build_store(history: DataFrame, path: str) -> None:
     """Write the whole feature store from a bar history (one bar per key)."""
-    _features(history).withColumn("ticker_bucket", _bucket()).write.mode("overwrite").partitionBy(
+    _by_bucket(_features(history).withColumn("ticker_bucket", _bucket())).write.mode("overwrite").partitionBy(
         "ticker_bucket"
     ).parquet(path)
 
@@ -53,7 +58,7 @@ def refresh_store(spark: SparkSession, changed: DataFrame, history: DataFrame, p
     kept = current.join(changed, is_changed, "left_anti").select(*FEATURE_TABLE_COLUMNS, "ticker_bucket")
     fresh = _features(history.join(changed, is_changed, "left_semi")).withColumn("ticker_bucket", _bucket())
     rewritten = store(kept.unionByName(fresh), "refreshed_features")
-    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ticker_bucket").parquet(path)
+    _by_bucket(rewritten).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ticker_bucket").parquet(path)
     return n
 
 

@@ -73,3 +73,15 @@ def test_merge_rewrites_only_touched_months(spark, scratch_dir):
     bars = sorted(read_history(spark, path).collect())
     assert len(bars) == 160 and [r.ticker for r in bars if r.response_id != 1] == ["A"]
     assert merge_into_history(spark, landed, path).isEmpty() and sorted(read_history(spark, path).collect()) == bars
+
+
+def test_store_has_few_files_however_many_tasks_write_it(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "store")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        build_store(history(spark, [f"T{i:03d}" for i in range(200)], 5), path)
+    finally:
+        spark.conf.unset(setting)
+    assert {len(files) for files in bucket_files(path).values()} == {1}
+    assert spark.read.parquet(path).count() == 1000
