@@ -36,13 +36,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts. Rows without a doc_id stay."""
-    dropped = exact_duplicates(docs).filter("not kept").select("doc_id")
+    dropped = store(exact_duplicates(docs).filter("not kept").select("doc_id"), "equal_documents")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of linked fingerprints. Rows without a doc_id stay."""
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
+    # stored, so that the planner knows how few they are and need not shuffle the texts
+    dropped = store(near_duplicates(docs).filter("doc_id <> component_id").select("doc_id"), "similar_documents")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

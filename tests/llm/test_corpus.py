@@ -324,3 +324,18 @@ def test_empty_tables(spark, docs, tokenizer):
         scan_licenses(none, license_templates(spark)), mix_sources(none), score_quality(none, fit_quality_scorer(none)),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("stage", ["exact dedup", "SimHash near-dedup"])
+def test_few_dropped_documents_do_not_shuffle_the_texts(spark, stage):
+    rows = [(i, f"text number {i // 2} of some made-up texts", "a", 1, "k", "b") for i in range(40)]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        kept = dict(STAGES)[stage](spark, store(spark.createDataFrame(rows, DOCS), "made_up_documents"), "")
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+        assert [line for line in plan.splitlines() if "LeftAnti" in line and "BroadcastHashJoin" in line]
+        assert kept.count() == 20
+    finally:
+        spark.conf.set(setting, before)
