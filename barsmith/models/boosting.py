@@ -91,8 +91,13 @@ def boost(
     progress = Progress.load(spark, path) if path else Progress()
     if at_least and at_least < most:
         learner = GBTRegressor(labelCol="target", weightCol="weight", seed=seed, **settings)
+        rows = None
         while len(progress.trees) < most and not ended(progress.losses):
-            model = learner.setMaxIter(min(most, max(at_least, 2 * len(progress.trees)))).fit(train)
+            # every level of every tree is a job that carries the plan of its rows, and runs where these are cached:
+            # stored rows have a short plan, and those of many members spread over all executors
+            if rows is None:
+                rows = train.select("features", "target", "weight").checkpoint()
+            model = learner.setMaxIter(min(most, max(at_least, 2 * len(progress.trees)))).fit(rows)
             progress = Progress(model.trees, model.treeWeights, model.evaluateEachIteration(valid, "squared"))
             if path:
                 progress.save(spark, path, model.numFeatures, 0)
