@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -38,52 +38,67 @@ _LETTERS, _DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 def word_shape(word: str) -> str:
     """What a word looks like: runs of letters and digits shrink to one character each, and 12 characters are enough."""
+    if word.isalpha():
+        return "A" if word.isupper() and len(word) > 1 else "a"
     shape = _LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a", word)
     return _DIGITS.sub("0", shape)[:12]
 
 
-class TextViews:
-    """Measures and hashed features of texts; each distinct word is examined once and remembered."""
+def _traits(word: str) -> tuple[int, ...]:
+    """Characters, symbols, letters and capitals, and whether the word has only symbols or several."""
+    if word.isalpha():
+        symbols, letters = 0, len(word)
+    else:
+        symbols, letters = len(word) - sum(map(str.isalnum, word)), sum(map(str.isalpha, word))
+    capitals = 0 if word.islower() else sum(map(str.isupper, word))
+    return len(word), symbols, letters, capitals, symbols == len(word), symbols > 1
 
-    def __init__(self, most_words: int = 100_000):
-        self.most_words = most_words
+
+def _shape_number(word: str) -> tuple[int]:
+    return (zlib.crc32(word_shape(word).encode()),)
+
+
+class _Lexicon:
+    """What ``examine`` finds in words; each distinct word is examined once and remembered."""
+
+    def __init__(self, examine: Callable[[str], tuple[int, ...]], most_words: int):
+        self.examine, self.most_words = examine, most_words
         self.numbers: dict[str, int] = {}
-        self.traits = np.zeros((0, 7), np.int64)
-
-    def _traits(self, word: str) -> tuple[int, ...]:
-        if word.isalpha():
-            symbols, letters = 0, len(word)
-        else:
-            symbols, letters = len(word) - sum(map(str.isalnum, word)), sum(map(str.isalpha, word))
-        capitals = 0 if word.islower() else sum(map(str.isupper, word))
-        shape = zlib.crc32(word_shape(word).encode())
-        return len(word), symbols, letters, capitals, symbols == len(word), symbols > 1, shape
-
-    def _look_up(self, words: list[str]) -> np.ndarray:
-        fresh = [w for w in set(words) if w not in self.numbers]
+        self.found = np.zeros((0, len(examine("a"))), np.int64)
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The number of each word, which is its row in ``found``."""
+        fresh = list(set(words) - self.numbers.keys())
         if fresh:
             if len(self.numbers) > self.most_words:
-                self.numbers, self.traits, fresh = {}, self.traits[:0], list(set(words))
+                self.numbers, self.found, fresh = {}, self.found[:0], list(set(words))
             self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
-            self.traits = np.concatenate([self.traits, np.array([self._traits(w) for w in fresh], np.int64)])
-        return np.array([self.numbers[w] for w in words], np.int64)
+            self.found = np.concatenate([self.found, np.array([self.examine(w) for w in fresh], np.int64)])
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+
+
+class TextViews:
+    """Measures and hashed features of texts."""
+
+    def __init__(self, most_words: int = 100_000):
+        self.traits, self.shapes = _Lexicon(_traits, most_words), _Lexicon(_shape_number, most_words)
 
-    def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _words(self, texts: list[str], lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Number and text of every word, which of them repeat the word before, and the words per text."""
         split = [t.split() for t in texts]
         n = np.array([len(w) for w in split], np.int64)
-        words = self._look_up([w for ws in split for w in ws])
+        words = lexicon.look_up(list(chain.from_iterable(split)))
         text = np.repeat(np.arange(len(texts)), n)
         return words, text, (text[1:] == text[:-1]) & (words[1:] == words[:-1]), n
 
     def measures(self, texts: list[str]) -> np.ndarray:
         """The shares that ``LABELLERS`` judge, one row per text; an empty text has zeros."""
-        words, text, repeats, n = self._words(texts)
-        traits = self.traits[words]
+        words, text, repeats, n = self._words(texts, self.traits)
+        traits, n_known = self.traits.found[words], len(self.traits.numbers)
         sums = np.stack([np.bincount(text, traits[:, i], len(texts)) for i in range(6)], 1)
-        places, counts = np.unique(text * (len(self.numbers) + 1) + words, return_counts=True)
+        places, counts = np.unique(text * (n_known + 1) + words, return_counts=True)
         commonest = np.zeros(len(texts))
-        np.maximum.at(commonest, places // (len(self.numbers) + 1), counts)
+        np.maximum.at(commonest, places // (n_known + 1), counts)
         lines = [[x for x in map(str.strip, t.split("\n")) if x] for t in texts]
         some = np.maximum(n, 1)
         return np.column_stack(
@@ -104,8 +119,8 @@ class TextViews:
 
         Each has the square root of its share, which gives rare and frequent shapes comparable weight.
         """
-        words, text, repeats, n = self._words(texts)
-        shape = self.traits[words, 6]
+        words, text, repeats, n = self._words(texts, self.shapes)
+        shape = self.shapes.found[words, 0]
         follows = text[1:] == text[:-1]
         pairs = np.where(repeats, 7, shape[:-1] * 31 + shape[1:] + 11)[follows]
         at = np.concatenate([text, text[1:][follows]]) * FEATURES + np.concatenate([shape, pairs]) % FEATURES
@@ -198,11 +213,13 @@ def score_quality(docs: DataFrame, scorer: tuple[np.ndarray, float], column: str
     share_package(docs.sparkSession)
     weights, intercept = scorer
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         views = TextViews()
         for texts in batches:
-            z = [views.features([t or "" for t in texts[i : i + 1000]]) @ weights + intercept for i in range(0, len(texts), 1000)]
-            yield pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(z), -30, 30))))
+            # a few texts at a time, since those of a whole batch and their features take much memory
+            parts = (texts.slice(i, 250).to_pylist() for i in range(0, len(texts), 250))
+            z = [views.features([t or "" for t in part]) @ weights + intercept for part in parts]
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(z), -30, 30))))
 
     return docs.withColumn(column, score(F.col("text").cast("string")))

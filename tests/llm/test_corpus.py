@@ -339,3 +339,10 @@ def test_few_dropped_documents_do_not_shuffle_the_texts(spark, stage):
         assert kept.count() == 20
     finally:
         spark.conf.set(setting, before)
+
+
+def test_measures_of_texts_need_no_word_shapes(monkeypatch):
+    texts = ["Plain words, and 12 more.", "", "LOUD LOUD !!! a1b2"]
+    known, views = quality.TextViews().measures(texts), quality.TextViews()
+    monkeypatch.setattr(quality, "word_shape", None)
+    assert (views.measures(texts) == known).all() and known.shape == (3, len(quality.LABELLERS))
